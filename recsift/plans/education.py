@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import shorten
 from ..operators import charts, profile
 from ..operators.indexing import build_index, index_shape, materialize, top_terms
-from ..operators.kernel import dense_top_k, first_record_per_key, kernel_score, rank_hits, term_query_vectors
+from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_score, rank_hits, term_query_vectors
 from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw_text
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
 from ..operators.search import all_row_scores, attach_fields, top_k_search
@@ -243,14 +243,18 @@ def education_kernel_fallback_index(spark: SparkSession, tables_dir: str) -> Dat
 SEARCH_FIELDS = ("policy_id", "title", "sector", "region", "year", "status")
 
 
-def education_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reqs = accepted(validated_requests(spark, tables_dir), "education")
-    index = education_index(spark, tables_dir)
-    hits = top_k_search(index.records, index.postings, index.vocabulary, reqs, KEY, MAX_K["education"], EDUCATION_FILTERS)
+def answer_education(index, requests: DataFrame) -> DataFrame:
+    """Filtered top-k hits of accepted education requests with the shown fields."""
+    hits = top_k_search(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["education"], EDUCATION_FILTERS)
     out = attach_fields(hits, index.records, KEY, SEARCH_FIELDS)
     return out.select("request_id", "rank", KEY, "similarity", *SEARCH_FIELDS)
 
 
+def education_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = accepted(validated_requests(spark, tables_dir), "education")
+    return answer_education(education_index(spark, tables_dir), reqs)
+
+
 # ------------------------------------------------------------------ narrow vectors
 
 KERNEL_QUERY = [1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
@@ -268,21 +272,30 @@ def _kernel_inputs(spark: SparkSession, tables_dir: str):
     return reqs, terms, vectors
 
 
+def kernel_metric(terms: DataFrame) -> str:
+    """``kernel`` for a vocabulary of at most ten terms, else ``cosine``."""
+    return "kernel" if terms.count() <= MAX_KERNEL_WIDTH else "cosine"
+
+
+def vector_hits(requests: DataFrame, terms: DataFrame, vectors: DataFrame, metric: str) -> DataFrame:
+    """``(request_id, rank, record_id, score, policy_id)`` over the saved
+    narrow vectors."""
+    qv = term_query_vectors(requests, terms)
+    scored = dense_top_k(vectors.select(KEY, "vector"), KEY, qv, MAX_K["education_kernel"], metric)
+    return rank_hits(scored, requests, KEY).join(vectors.select(KEY, "policy_id"), KEY)
+
+
 def kernel_hits(spark: SparkSession, tables_dir: str, metric: str = "kernel") -> DataFrame:
-    """``(request_id, rank, record_id, policy_id, score)`` over the saved
-    narrow vectors; ``metric`` is ``kernel`` or ``cosine``."""
     reqs, terms, vectors = _kernel_inputs(spark, tables_dir)
-    qv = term_query_vectors(reqs, terms)
-    scored = dense_top_k(vectors.select(KEY, "vector"), KEY, qv, MAX_K["education_kernel"], metric)
-    hits = rank_hits(scored, reqs, KEY)
-    return hits.join(vectors.select(KEY, "policy_id"), KEY)
+    return vector_hits(reqs, terms, vectors, metric)
 
 
-def education_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    n_terms = read_table(spark, tables_dir, "kernel_terms").count()
-    metric = "kernel" if n_terms <= 10 else "cosine"
-    hits = kernel_hits(spark, tables_dir, metric)
-    first = first_record_per_key(raw_policies(spark, tables_dir), "policy_id", KEY, ["title", "sector", "year", "summary"]).drop(KEY, "n_records")
+def answer_education_kernel(requests: DataFrame, terms: DataFrame, vectors: DataFrame, policies: DataFrame) -> DataFrame:
+    """Kernel hits with the metadata of the first record carrying each hit's
+    policy id (title ``Unknown`` when there is none)."""
+    metric = kernel_metric(terms)
+    hits = vector_hits(requests, terms, vectors, metric)
+    first = first_record_per_key(policies, "policy_id", KEY, ["title", "sector", "year", "summary"]).drop(KEY, "n_records")
     out = hits.join(first, "policy_id", "left")
     return out.select(
         "request_id", "rank", KEY, "policy_id", "score", F.lit(metric).alias("metric"),
@@ -290,6 +303,11 @@ def education_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def education_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs, terms, vectors = _kernel_inputs(spark, tables_dir)
+    return answer_education_kernel(reqs, terms, vectors, raw_policies(spark, tables_dir))
+
+
 def dense_vector_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = kernel_hits(spark, tables_dir, "cosine")
     meta = raw_policies(spark, tables_dir).select(KEY, "title", "summary")
@@ -300,7 +318,6 @@ def policy_result_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One markdown digest per accepted kernel search request."""
     from ..operators.digest import result_digest
 
-    reqs, _, _ = _kernel_inputs(spark, tables_dir)
-    n_terms = read_table(spark, tables_dir, "kernel_terms").count()
-    hits = kernel_hits(spark, tables_dir, "kernel" if n_terms <= 10 else "cosine")
+    reqs, terms, vectors = _kernel_inputs(spark, tables_dir)
+    hits = vector_hits(reqs, terms, vectors, kernel_metric(terms))
     return result_digest(reqs, hits, raw_policies(spark, tables_dir))

@@ -15,6 +15,7 @@ from ..functions.text import normalize_test_result, regex_contains, shorten, str
 from ..functions.values import age_band, floor_days_between, parse_iso_timestamp
 from ..operators import charts, profile
 from ..operators.indexing import build_index, materialize
+from ..operators.kernel import kernel_search_postings
 from ..operators.prepare import clean_admissions, distinct_by_key, healthcare_fallback_text
 from ..operators.requests import HEALTHCARE_FILTERS, MAX_K, accepted
 from ..operators.search import attach_fields, top_k_search
@@ -22,8 +23,8 @@ from ..operators.splits import exact_split
 from ..operators.tfidf import document_frequencies, smoothed_idf, term_counts
 from ..sources.fallback import first_usable
 from ..sources.index_store import latest_version, load_index_at
-from ..sources.tables import ADMISSIONS, read_table
-from .common import load_or_build, saved_folder, validated_requests
+from ..sources.tables import read_table
+from .common import load_or_build, save_and_reload, saved_folder, validated_requests
 
 KEY = "admission_id"
 
@@ -169,8 +170,6 @@ def build_healthcare_index(spark: SparkSession, tables_dir: str, max_terms: int
 def healthcare_index(spark: SparkSession, tables_dir: str, rebuild: bool = False):
     root = saved_folder(spark, tables_dir, "healthcare_index")
     if rebuild:
-        from .common import save_and_reload
-
         return save_and_reload(spark, build_healthcare_index(spark, tables_dir), root, "healthcare")
     return load_or_build(spark, root, KEY, lambda: build_healthcare_index(spark, tables_dir), "healthcare")
 
@@ -226,18 +225,16 @@ def records_source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 SEARCH_FIELDS = ("name", "medical_condition", "doctor", "hospital", "billing_amount", "test_results")
 
 
-def healthcare_search(spark: SparkSession, tables_dir: str, requests: DataFrame, filtered: bool = True) -> DataFrame:
-    index = healthcare_index(spark, tables_dir)
-    filters = HEALTHCARE_FILTERS if filtered else ()
-    return top_k_search(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["healthcare"], filters)
+def answer_healthcare(index, requests: DataFrame) -> DataFrame:
+    """Filtered top-k hits of accepted healthcare requests with the shown fields."""
+    hits = top_k_search(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["healthcare"], HEALTHCARE_FILTERS)
+    out = attach_fields(hits, index.records, KEY, SEARCH_FIELDS)
+    return out.select("request_id", "rank", KEY, "similarity", *SEARCH_FIELDS)
 
 
 def healthcare_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = accepted(validated_requests(spark, tables_dir), "healthcare")
-    index = healthcare_index(spark, tables_dir)
-    hits = top_k_search(index.records, index.postings, index.vocabulary, reqs, KEY, MAX_K["healthcare"], HEALTHCARE_FILTERS)
-    out = attach_fields(hits, index.records, KEY, SEARCH_FIELDS)
-    return out.select("request_id", "rank", KEY, "similarity", *SEARCH_FIELDS)
+    return answer_healthcare(healthcare_index(spark, tables_dir), reqs)
 
 
 def healthcare_snippet_search(spark: SparkSession, tables_dir: str, width: int = 250, placeholder: str = "...") -> DataFrame:
@@ -252,25 +249,26 @@ def healthcare_snippet_search(spark: SparkSession, tables_dir: str, width: int =
 KERNEL_WIDTH_LIMIT = 10
 
 
-def healthcare_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kernel-page search over the raw-field index. The fidelity kernel is
-    used only for indexes of at most ten terms; wider ones score by cosine."""
-    reqs = accepted(validated_requests(spark, tables_dir), "healthcare_kernel")
-    index = fallback_index(spark, tables_dir)
+def answer_healthcare_kernel(index, requests: DataFrame) -> DataFrame:
+    """Kernel-page hits over the raw-field index. The fidelity kernel is used
+    only for indexes of at most ten terms; wider ones score by cosine."""
     n_terms = index.vocabulary.count()
     if n_terms <= KERNEL_WIDTH_LIMIT:
-        from ..operators.kernel import kernel_search_postings
-
-        hits = kernel_search_postings(index.records, index.postings, index.vocabulary, reqs, KEY, MAX_K["healthcare_kernel"])
+        hits = kernel_search_postings(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["healthcare_kernel"])
         metric = "kernel"
     else:
-        hits = top_k_search(index.records, index.postings, index.vocabulary, reqs, KEY, MAX_K["healthcare_kernel"])
+        hits = top_k_search(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["healthcare_kernel"])
         metric = "cosine"
     fields = ("name", "medical_condition", "doctor", "hospital")
     out = attach_fields(hits, index.records, KEY, fields)
     return out.select("request_id", "rank", KEY, F.col("similarity").alias("score"), F.lit(metric).alias("metric"), *fields)
 
 
+def healthcare_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = accepted(validated_requests(spark, tables_dir), "healthcare_kernel")
+    return answer_healthcare_kernel(fallback_index(spark, tables_dir), reqs)
+
+
 def document_pca_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators.pca import pca_2d
 
