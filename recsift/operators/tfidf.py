@@ -69,6 +69,15 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
     )
 
 
+def with_consecutive_ids(df: DataFrame, order_col: str, id_col: str) -> DataFrame:
+    """Number rows 0, 1, ... in ``order_col`` order without gathering them in
+    one task: a range-partitioned sort, then per-partition offsets."""
+    ordered = df.orderBy(order_col)
+    schema = ordered.schema.add(id_col, "long", False)
+    rdd = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    return df.sparkSession.createDataFrame(rdd, schema)
+
+
 def fit_vocabulary(counts: DataFrame, n_fit: int, max_terms: int | None = DEFAULT_MAX_TERMS) -> FittedVocabulary:
     """Keep the ``max_terms`` terms with the highest total count (ties by term,
     code-point order) and give them ids in term order and smoothed IDF.
@@ -83,7 +92,7 @@ def fit_vocabulary(counts: DataFrame, n_fit: int, max_terms: int | None = DEFAUL
         order = Window.orderBy("term")
         stats = stats.withColumn("term_id", (F.row_number().over(order) - 1).cast("long"))
     else:
-        stats = stats.withColumn("term_id", F.lit(None).cast("long"))
+        stats = with_consecutive_ids(stats, "term", "term_id")
     terms = stats.select(
         "term", "term_id", "cf", "df", smoothed_idf(F.col("df"), n_fit).alias("idf")
     )

@@ -79,3 +79,32 @@ WITH tok AS (
 SELECT CAST(row_number() OVER (ORDER BY similarity DESC, doc_id) AS INTEGER) AS rank, doc_id, similarity
 FROM sims ORDER BY similarity DESC, doc_id LIMIT 10
 """
+
+# Reference SQL (DuckDB) for the batch search: every benchmark text against
+# every document, top 3 per text, zero scores filling.
+BENCHMARK_BATCH_SEARCH_SQL = r"""
+WITH tok AS (
+  SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]{2,}') AS t FROM documents
+), terms AS (
+  SELECT doc_id, unnest(t || list_transform(range(1, greatest(len(t), 1)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM tok
+), counts AS (SELECT doc_id, term, count(*) AS c FROM terms GROUP BY ALL
+), n AS (SELECT count(*) AS n FROM documents
+), stats AS (SELECT term, sum(c) AS cf, count(*) AS df FROM counts GROUP BY term
+), vocab AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf FROM stats, n ORDER BY cf DESC, term LIMIT 5000
+), w AS (SELECT doc_id, term, c * idf AS w FROM counts JOIN vocab USING (term)
+), post AS (SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM w
+), qt AS (SELECT item_id, regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]{2,}') AS t FROM benchmark
+), qterms AS (
+  SELECT item_id, unnest(t || list_transform(range(1, greatest(len(t), 1)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM qt
+), qw0 AS (SELECT item_id, term, count(*) * any_value(idf) AS w FROM qterms JOIN vocab USING (term) GROUP BY item_id, term
+), qw AS (SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS qweight FROM qw0
+), pos AS (SELECT item_id, doc_id, sum(weight * qweight) AS sim FROM post JOIN qw USING (term) GROUP BY item_id, doc_id
+), allpairs AS (
+  SELECT b.item_id, d.doc_id, coalesce(round(p.sim, 6), 0.0) AS similarity
+  FROM benchmark b CROSS JOIN documents d LEFT JOIN pos p ON p.item_id = b.item_id AND p.doc_id = d.doc_id
+)
+SELECT item_id, rank, doc_id, similarity FROM (
+  SELECT item_id, doc_id, similarity,
+    CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, doc_id) AS INTEGER) AS rank FROM allpairs)
+WHERE rank <= 3
+"""
