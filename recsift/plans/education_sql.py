@@ -79,10 +79,11 @@ SELECT record_id, summary_word_count, goals_word_count, fulltext_word_count, tot
 YEAR_FILTER_SQL = "SELECT record_id, year FROM policies WHERE year = '2020'"
 
 FIRST_RECORD_PER_POLICY_SQL = """
-SELECT policy_id, arg_min(record_id, record_id) AS record_id, count(*)::BIGINT AS n_records,
-  arg_min(title, record_id) AS title, arg_min(sector, record_id) AS sector, arg_min(year, record_id) AS year,
-  arg_min(summary, record_id) AS summary
-FROM policies WHERE policy_id IS NOT NULL GROUP BY policy_id
+SELECT policy_id, record_id, n_records, title, sector, year, summary FROM (
+  SELECT *, count(*) OVER (PARTITION BY policy_id)::BIGINT AS n_records,
+    row_number() OVER (PARTITION BY policy_id ORDER BY record_id) AS rn
+  FROM policies WHERE policy_id IS NOT NULL)
+WHERE rn = 1
 """
 
 CATEGORY_TOP3_SQL = """
