@@ -73,7 +73,7 @@ WITH tok AS (
 ), qw AS (
   SELECT term, w / sqrt(sum(w * w) OVER ()) AS qweight FROM qw0
 ), sims AS (
-  SELECT d.doc_id, coalesce(round(s.sim, 6), 0.0) AS similarity
+  SELECT d.doc_id, coalesce(round_even(s.sim * 1000000, 0) / 1000000, 0.0) AS similarity
   FROM documents d LEFT JOIN (SELECT doc_id, sum(weight * qweight) AS sim FROM post JOIN qw USING (term) GROUP BY doc_id) s USING (doc_id)
 )
 SELECT CAST(row_number() OVER (ORDER BY similarity DESC, doc_id) AS INTEGER) AS rank, doc_id, similarity
@@ -100,7 +100,7 @@ WITH tok AS (
 ), qw AS (SELECT item_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY item_id)) AS qweight FROM qw0
 ), pos AS (SELECT item_id, doc_id, sum(weight * qweight) AS sim FROM post JOIN qw USING (term) GROUP BY item_id, doc_id
 ), allpairs AS (
-  SELECT b.item_id, d.doc_id, coalesce(round(p.sim, 6), 0.0) AS similarity
+  SELECT b.item_id, d.doc_id, coalesce(round_even(p.sim * 1000000, 0) / 1000000, 0.0) AS similarity
   FROM benchmark b CROSS JOIN documents d LEFT JOIN pos p ON p.item_id = b.item_id AND p.doc_id = d.doc_id
 )
 SELECT item_id, rank, doc_id, similarity FROM (
