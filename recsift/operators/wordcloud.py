@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .indexing import materialize
+
 WORD_PATTERN = r"(?U)\w[\w']*"
 
 
@@ -98,11 +100,14 @@ def word_cloud(
     def is_stop(c: Column) -> Column:
         return F.lower(c).isin(stops) if stops else F.lit(False)
 
-    words = df.select(_words(F.col(text_col)).alias("ws"))
+    # The word lists and both count tables feed several branches of the
+    # plan; materialising them keeps the text from being re-tokenised.
+    words = materialize(df.select(_words(F.col(text_col)).alias("ws")))
 
     uni = words.select(F.explode("ws").alias("w")).where(~is_stop(F.col("w")))
-    uni_counts = uni.groupBy(F.lower("w").alias("lw"), "w").agg(F.count(F.lit(1)).alias("c"))
+    uni_counts = materialize(uni.groupBy(F.lower("w").alias("lw"), "w").agg(F.count(F.lit(1)).alias("c")))
     fused, forms = _fuse(uni_counts)
+    fused, forms = materialize(fused), materialize(forms)
     n_words = fused.agg(F.sum("total")).first()[0] or 0
 
     n_pairs = F.greatest(F.size("ws") - 1, F.lit(0))
@@ -110,7 +115,7 @@ def word_cloud(
         F.explode(F.arrays_zip(F.slice("ws", 1, n_pairs).alias("a"), F.slice("ws", 2, n_pairs).alias("b"))).alias("p")
     ).where(~is_stop(F.col("p.a")) & ~is_stop(F.col("p.b")))
     pair_text = F.concat(F.col("p.a"), F.lit(" "), F.col("p.b"))
-    pair_counts = pairs.groupBy(F.lower(pair_text).alias("lw"), pair_text.alias("w")).agg(F.count(F.lit(1)).alias("c"))
+    pair_counts = materialize(pairs.groupBy(F.lower(pair_text).alias("lw"), pair_text.alias("w")).agg(F.count(F.lit(1)).alias("c")))
     pfused, _ = _fuse(pair_counts)
 
     std = forms.join(fused, "key").select("lw", F.col("std").alias("wstd"), F.col("total").alias("wc"))

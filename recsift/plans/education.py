@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import shorten
 from ..operators import charts, profile
 from ..operators.indexing import build_index, index_shape, materialize, top_terms
-from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_score, rank_hits, term_query_vectors
+from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_scores, rank_hits, term_query_vectors
 from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw_text
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
 from ..operators.search import all_row_scores, attach_fields, top_k_search
@@ -262,7 +262,7 @@ KERNEL_QUERY = [1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]
 
 def fidelity_kernel_scores(spark: SparkSession, tables_dir: str, query: list[float] | None = None) -> DataFrame:
     vectors = read_table(spark, tables_dir, "policy_vectors")
-    return vectors.select(KEY, kernel_score(F.col("vector"), query or KERNEL_QUERY).alias("score"))
+    return kernel_scores(vectors, KEY, query or KERNEL_QUERY)
 
 
 def _kernel_inputs(spark: SparkSession, tables_dir: str):
