@@ -178,3 +178,59 @@ theta AS (
   FROM policy_vectors v, zs, q)
 SELECT record_id, avg(cos(tq - tx)) ^ 2 + avg(sin(tq - tx)) ^ 2 AS score FROM theta GROUP BY record_id
 """
+
+_KERNEL_REQUESTS = """(SELECT *, coalesce(top_k, 3) AS k FROM search_requests WHERE domain = 'education_kernel'
+  AND query_text IS NOT NULL AND coalesce(top_k, 3) BETWEEN 1 AND 20)"""
+
+_VECTOR_CTES = f"""
+reqs AS {_KERNEL_REQUESTS},
+d AS (SELECT count(*) AS d FROM kernel_terms),
+qtok AS (SELECT request_id, unnest(regexp_extract_all(lower(query_text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM reqs),
+qraw AS (SELECT request_id, term_id, count(*) * any_value(idf) AS w FROM qtok JOIN kernel_terms USING (term) GROUP BY request_id, term_id),
+qnorm AS (SELECT request_id, sqrt(sum(w * w)) AS nq FROM qraw GROUP BY request_id),
+qx AS (
+  SELECT r.request_id, i.range AS i, coalesce(q.w / nullif(n.nq, 0), 0.0) AS x
+  FROM reqs r CROSS JOIN range((SELECT d FROM d)) i
+  LEFT JOIN qraw q ON q.request_id = r.request_id AND q.term_id = i.range
+  LEFT JOIN qnorm n ON n.request_id = r.request_id),
+vx AS (SELECT record_id, i, vector[i + 1] AS x FROM (SELECT record_id, vector, unnest(range(len(vector))) AS i FROM policy_vectors))"""
+
+
+def _theta(table: str, key: str) -> str:
+    return f"""(SELECT {key}, z.range AS z,
+    2 * sum(x * ((z.range >> i) & 1)) + 2 * sum((pi() - x) * ((z.range >> i) & 1))
+      * (sum(pi() - x) - sum((pi() - x) * ((z.range >> i) & 1))) AS theta
+  FROM {table} CROSS JOIN range(CAST(pow(2, (SELECT d FROM d)) AS BIGINT)) z GROUP BY {key}, z.range)"""
+
+
+EDUCATION_KERNEL_SEARCH_BATCH_SQL = f"""
+WITH {_VECTOR_CTES},
+tq AS {_theta('qx', 'request_id')},
+tx AS {_theta('vx', 'record_id')},
+k AS (SELECT tq.request_id, tx.record_id, avg(cos(tq.theta - tx.theta)) ^ 2 + avg(sin(tq.theta - tx.theta)) ^ 2 AS kval
+      FROM tq JOIN tx ON tq.z = tx.z GROUP BY tq.request_id, tx.record_id),
+scored AS (SELECT request_id, record_id, round_even(kval * 1000000, 0) / 1000000 AS score FROM k),
+ranked AS (SELECT s.*, r.k, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY s.score DESC, s.record_id) AS INTEGER) AS rank
+           FROM scored s JOIN reqs r USING (request_id)),
+firsts AS (SELECT policy_id, title, sector, year, summary FROM (
+  SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY record_id) AS rn FROM policies WHERE policy_id IS NOT NULL) WHERE rn = 1)
+SELECT ranked.request_id, ranked.rank, ranked.record_id, v.policy_id, ranked.score, 'kernel' AS metric,
+  coalesce(f.title, 'Unknown') AS title, f.sector, f.year, f.summary
+FROM ranked JOIN policy_vectors v USING (record_id) LEFT JOIN firsts f ON f.policy_id = v.policy_id
+WHERE ranked.rank <= ranked.k
+"""
+
+DENSE_VECTOR_SEARCH_BATCH_SQL = f"""
+WITH {_VECTOR_CTES},
+dots AS (SELECT q.request_id, v.record_id, sum(q.x * v.x) AS dot FROM qx q JOIN vx v USING (i) GROUP BY q.request_id, v.record_id),
+nq AS (SELECT request_id, sqrt(sum(x * x)) AS n FROM qx GROUP BY request_id),
+nv AS (SELECT record_id, sqrt(sum(x * x)) AS n FROM vx GROUP BY record_id),
+scored AS (
+  SELECT request_id, record_id,
+    round_even(CASE WHEN nq.n > 0 AND nv.n > 0 THEN dot / (nq.n * nv.n) ELSE 0.0 END * 1000000, 0) / 1000000 AS score
+  FROM dots JOIN nq USING (request_id) JOIN nv USING (record_id)),
+ranked AS (SELECT s.*, r.k, CAST(row_number() OVER (PARTITION BY s.request_id ORDER BY s.score DESC, s.record_id) AS INTEGER) AS rank
+           FROM scored s JOIN reqs r USING (request_id))
+SELECT ranked.request_id, ranked.rank, ranked.record_id, ranked.score, p.title, p.summary
+FROM ranked LEFT JOIN policies p USING (record_id) WHERE ranked.rank <= ranked.k
+"""
