@@ -57,10 +57,19 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight of a timestamp without zone."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def floor_days_between(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end``, floored: +2 hours is 0, -2 hours is -1."""
-    diff = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
-    return F.floor(diff / F.lit(float(MICROS_PER_DAY))).cast("long")
+    """Whole days from ``start`` to ``end`` (timestamps without zone), floored:
+    +2 hours is 0, -2 hours is -1. Computed from calendar days and time of
+    day, so the session time zone never enters."""
+    a, b = as_col(start), as_col(end)
+    micros = F.datediff(F.to_date(b), F.to_date(a)).cast("long") * MICROS_PER_DAY + (_micros_of_day(b) - _micros_of_day(a))
+    return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("long")
 
 
 def right_closed_bins(
