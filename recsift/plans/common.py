@@ -14,9 +14,19 @@ from ..sources.index_store import SavedIndex, latest_version, load_index_at, sav
 from ..sources.tables import read_table
 
 
+def source_state(spark: SparkSession, tables_dir: str) -> str:
+    """The source folder's path plus the name, size and modification time of
+    each entry in it, so saved tables are keyed by the exact inputs."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
+    return tables_dir.rstrip("/") + "|" + "|".join(entries)
+
+
 def saved_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """The folder of one job's saved tables for one source folder."""
-    return job_folder(spark, source_tag(tables_dir), name)
+    """The folder of one job's saved tables for one state of a source folder."""
+    return job_folder(spark, source_tag(source_state(spark, tables_dir)), name)
 
 
 def save_and_reload(spark: SparkSession, index: TextIndex, root: str, name: str) -> SavedIndex:

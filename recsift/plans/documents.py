@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from ..operators.indexing import build_index
 from ..operators.search import top_k_search
 from ..sources.tables import read_table
+from .common import load_or_build, saved_folder
 
 DEMO_QUERY = "rewh orantion hehely"
 
 
-def documents_index(spark: SparkSession, tables_dir: str, max_terms: int = 5000):
+def build_documents_index(spark: SparkSession, tables_dir: str, max_terms: int = 5000):
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return build_index(docs, "doc_id", "text", max_terms=max_terms)
 
 
+def documents_index(spark: SparkSession, tables_dir: str):
+    """The saved documents index, built and saved when missing."""
+    root = saved_folder(spark, tables_dir, "documents_index")
+    return load_or_build(spark, root, "doc_id", lambda: build_documents_index(spark, tables_dir), "documents")
+
+
 def search_documents(index, queries: DataFrame, k: int) -> DataFrame:
     """``(request_id, rank, doc_id, similarity)`` for a table of ``(request_id, query_text)``."""
     reqs = queries.withColumn("k", F.lit(k).cast("long"))
