@@ -111,23 +111,25 @@ def stratified_split_sector_status(spark: SparkSession, tables_dir: str) -> Data
     return stratified_split(spark, tables_dir).select(KEY, *STRATA, "split")
 
 
-def prepare_split_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def prepare_split_tables(spark: SparkSession, tables_dir: str, out_dir: str, profiles: bool = True) -> dict[str, DataFrame]:
     """Profile the raw table, clean and split it, write train and test,
     profile the cleaned table and both sides. Returns the re-read sides and
-    the profiles."""
+    (with ``profiles``) the profiles."""
     raw = raw_policies(spark, tables_dir)
     split = materialize(stratified_split(spark, tables_dir))
     for side in ("train", "test"):
         split.where(F.col("split") == side).drop("split").write.mode("overwrite").parquet(f"{out_dir}/{side}")
     train = spark.read.parquet(f"{out_dir}/train")
     test = spark.read.parquet(f"{out_dir}/test")
-    profiles = (
+    if not profiles:
+        return {"train": train, "test": test}
+    table_profiles = (
         profile.table_profile(raw, "raw")
         .unionByName(profile.table_profile(split.drop("split"), "cleaned"))
         .unionByName(profile.table_profile(train, "train"))
         .unionByName(profile.table_profile(test, "test"))
     )
-    profiles.write.mode("overwrite").parquet(f"{out_dir}/profiles")
+    table_profiles.write.mode("overwrite").parquet(f"{out_dir}/profiles")
     return {"train": train, "test": test, "profiles": spark.read.parquet(f"{out_dir}/profiles")}
 
 
@@ -142,7 +144,7 @@ def csv_export_reimport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the train side as header CSV, read it back with its schema, and
     compare every column of every record."""
     out = saved_folder(spark, tables_dir, "education_split")
-    train = prepare_split_tables(spark, tables_dir, out)["train"]
+    train = prepare_split_tables(spark, tables_dir, out, profiles=False)["train"]
     path = f"{out}/train_csv"
     write_csv(train, path)
     back = read_csv(spark, path, train.schema)
@@ -215,7 +217,7 @@ RECORD_FIELDS = ("record_id", "policy_id", "title", "sector", "region", "year",
 
 def build_education_index(spark: SparkSession, tables_dir: str, max_terms: int = 5000):
     split_dir = saved_folder(spark, tables_dir, "education_split")
-    train = prepare_split_tables(spark, tables_dir, split_dir)["train"]
+    train = prepare_split_tables(spark, tables_dir, split_dir, profiles=False)["train"]
     records = policy_raw_text(raw_policies(spark, tables_dir)).select(*RECORD_FIELDS)
     return build_index(records, KEY, "text_for_nlp", max_terms=max_terms, fit_records=train.select(KEY, "text_for_nlp"), fit_text_col="text_for_nlp")
 
