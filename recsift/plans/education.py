@@ -9,7 +9,7 @@ policy vectors. Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import shorten
@@ -20,7 +20,7 @@ from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
 from ..operators.search import all_row_scores, attach_fields, top_k_search
 from ..operators.splits import exact_split, with_stratum_size
-from ..operators.tfidf import fit_vocabulary, term_counts, weigh
+from ..operators.tfidf import fit_vocabulary, term_counts
 from ..sources.csv import read_csv, write_csv
 from ..sources.tables import read_table
 from .common import load_or_build, save_and_reload, saved_folder, validated_requests
@@ -160,6 +160,7 @@ def csv_export_reimport(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ corpus statistics
 
 def _cleaned_corpus(spark: SparkSession, tables_dir: str):
+    """Cleaned policy texts, their term counts and the fitted 5,000-term vocabulary."""
     docs = cleaned_policies(spark, tables_dir).select(KEY, "text_for_nlp")
     counts = materialize(term_counts(docs, KEY, "text_for_nlp"))
     vocab = fit_vocabulary(counts, docs.count(), 5000)
@@ -195,13 +196,8 @@ def index_top_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
 
 def term_cloud_weights(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
     top = top_terms(cleaned_index(spark, tables_dir).postings, n)
-    return top.select("rank", "term", (F.col("total_weight") / F.max("total_weight").over(_whole())).alias("relative"))
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(1))
+    # At most n rows here, so one window over all of them is cheap.
+    return top.select("rank", "term", (F.col("total_weight") / F.max("total_weight").over(Window.partitionBy(F.lit(1)))).alias("relative"))
 
 
 def cosine_scores_all_rows(spark: SparkSession, tables_dir: str, query: str = DEMO_QUERY) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the financial and cross-domain queries, over
 the raw tables registered as views under their own names."""
 
-from .healthcare_sql import STAYS, TOKENS, histogram_sql, parse_number, strip_ws
+from .healthcare_sql import STAYS, TOKENS, histogram_sql, parse_number
 
 NEWS = "(SELECT DISTINCT ON (news_id) * FROM news_events ORDER BY news_id)"
 
