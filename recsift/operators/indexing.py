@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.index_store import SavedIndex
 from .tfidf import DEFAULT_MAX_TERMS, fit_vocabulary, term_counts, weigh
 
@@ -41,6 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the tokenisation) and keeps the output partitioning, so a
     checkpointed table partitioned by key stays usable without a shuffle.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
