@@ -253,6 +253,19 @@ def education_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_education(education_index(spark, tables_dir), reqs)
 
 
+def education_snippet_search(spark: SparkSession, tables_dir: str, width: int = 150) -> DataFrame:
+    """Education hits as the policy notebook prints them: the shown fields,
+    the similarity, and summary and goals shortened to ``width`` characters
+    at a word boundary (placeholder `` [...]``)."""
+    hits = education_search_batch(spark, tables_dir)
+    texts = raw_policies(spark, tables_dir).select(KEY, "summary", "goals")
+    out = F.broadcast(hits).join(texts, KEY, "left")
+    return out.select(
+        "request_id", "rank", KEY, "similarity", *SEARCH_FIELDS,
+        shorten("summary", width).alias("summary_snippet"), shorten("goals", width).alias("goals_snippet"),
+    )
+
+
 # ------------------------------------------------------------------ narrow vectors
 
 KERNEL_QUERY = [1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]

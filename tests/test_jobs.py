@@ -26,6 +26,16 @@ def test_snippets_follow_textwrap(spark, tables):
         assert r.snippet == textwrap.shorten(r.text_for_nlp, 250, placeholder="...")
 
 
+def test_education_snippet_search(spark, tables):
+    out = education.education_snippet_search(spark, tables)
+    hits = education.education_search_batch(spark, tables)
+    assert out.count() == hits.count()
+    raw = {r.record_id: r for r in education.raw_policies(spark, tables).collect()}
+    for r in out.collect():
+        assert r.summary_snippet == textwrap.shorten(raw[r.record_id].summary or "", 150, placeholder=" [...]")
+        assert r.goals_snippet == textwrap.shorten(raw[r.record_id].goals or "", 150, placeholder=" [...]")
+
+
 def test_healthcare_split_is_exact_and_repeatable(spark, tables):
     a = {r.admission_id: r.split for r in healthcare.healthcare_prepare_split(spark, tables).collect()}
     n = healthcare.distinct_stays(spark, tables).count()
