@@ -147,3 +147,18 @@ def test_chart_series_resolves_fields(spark, tables):
     assert len(by[5]) <= 5
     top = {r.label: r.value for r in healthcare.top_groups_by_sum(spark, tables).collect()}
     assert {r.label: r.value for r in by[1]} == top
+
+
+def test_request_stream_restart_in_chunks(spark, tables, scratch):
+    reqs = spark.read.parquet(f"{tables}/search_requests.parquet")
+    src = f"{scratch}/requests"
+    # Later requests arrive first, to show arrival order does not matter.
+    reqs.where(F.col("request_id") % 2 == 1).write.parquet(f"{src}/chunk1")
+    work = f"{scratch}/work"
+    first = streams.requests_from(spark, tables, f"{src}/*", work).count()
+    reqs.where(F.col("request_id") % 2 == 0).write.parquet(f"{src}/chunk2")
+    both = streams.requests_from(spark, tables, f"{src}/*", work)
+    rows = [(r.request_id, r.rank) for r in both.collect()]
+    assert 0 < first < len(rows) and len(rows) == len(set(rows))
+    whole = streams.search_request_stream(spark, tables)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, whole.collect()))
