@@ -18,7 +18,7 @@ from ..operators.indexing import build_index, index_shape, materialize, top_term
 from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_scores, rank_hits, term_query_vectors
 from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw_text
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
-from ..operators.search import bounded_broadcast, all_row_scores, attach_fields, top_k_search
+from ..operators.search import all_row_scores, attach_fields, top_k_search
 from ..operators.splits import exact_split, with_stratum_size
 from ..operators.tfidf import fit_vocabulary, term_counts
 from ..sources.csv import read_csv, write_csv
@@ -259,7 +259,7 @@ def education_snippet_search(spark: SparkSession, tables_dir: str, width: int =
     at a word boundary (placeholder `` [...]``)."""
     hits = education_search_batch(spark, tables_dir)
     texts = raw_policies(spark, tables_dir).select(KEY, "summary", "goals")
-    out = bounded_broadcast(hits).join(texts, KEY, "left")
+    out = hits.join(texts, KEY, "left")
     return out.select(
         "request_id", "rank", KEY, "similarity", *SEARCH_FIELDS,
         shorten("summary", width).alias("summary_snippet"), shorten("goals", width).alias("goals_snippet"),

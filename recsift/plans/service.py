@@ -12,7 +12,7 @@ from ..functions.values import parse_number, round_half_even
 from ..operators import charts, profile
 from ..operators.prepare import distinct_by_key
 from ..operators.requests import EDUCATION_FILTERS, HEALTHCARE_FILTERS
-from ..operators.search import UNFILTERED, bounded_broadcast, passing_records, pattern_or_null, with_filter_combination
+from ..operators.search import UNFILTERED, passing_records, pattern_or_null, with_filter_combination
 from ..sources.tables import read_table
 from . import education, financial, healthcare
 from .common import saved_folder, validated_requests
@@ -170,7 +170,7 @@ def _filtered_counts(records: DataFrame, key: str, reqs: DataFrame, filters) ->
     per_combo = passing.groupBy("combo").agg(F.count(F.lit(1)).alias("n"))
     total = records.agg(F.count(F.lit(1)).alias("n_all"))
     n_all = total.first()["n_all"]
-    out = combos_req.select("request_id", "combo").join(bounded_broadcast(per_combo), "combo", "left")
+    out = combos_req.select("request_id", "combo").join(per_combo, "combo", "left")
     n = F.when(F.col("combo") == F.lit(UNFILTERED), F.lit(n_all)).otherwise(F.coalesce(F.col("n"), F.lit(0)))
     return out.select("request_id", n.cast("long").alias("n_matching"))
 
