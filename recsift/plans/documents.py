@@ -40,7 +40,7 @@ def document_top10_search(spark: SparkSession, tables_dir: str, query: str = DEM
     index = documents_index(spark, tables_dir)
     q = spark.createDataFrame([(0, query)], "request_id long, query_text string")
     hits = search_documents(index, q, k)
-    return hits.select("rank", "doc_id", "similarity")
+    return hits.select("rank", "doc_id", "similarity").orderBy("rank")
 
 
 def benchmark_batch_search(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
