@@ -254,9 +254,9 @@ def education_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def education_snippet_search(spark: SparkSession, tables_dir: str, width: int = 150) -> DataFrame:
-    """Education hits as the policy notebook prints them: the shown fields,
-    the similarity, and summary and goals shortened to ``width`` characters
-    at a word boundary (placeholder `` [...]``)."""
+    """Education hits ready for display: the shown fields, the similarity,
+    and summary and goals shortened to ``width`` characters at a word
+    boundary (placeholder `` [...]``)."""
     hits = education_search_batch(spark, tables_dir)
     texts = raw_policies(spark, tables_dir).select(KEY, "summary", "goals")
     out = hits.join(texts, KEY, "left")
