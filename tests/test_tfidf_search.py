@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recsift.operators.indexing import build_index
 from recsift.operators.search import RecordFilter, all_row_scores, top_k_search
 
+# A made-up five-row corpus for the test.
 FIVE = [
     (1, "Rural school funding"),
     (2, "Teacher training: a rural school"),
@@ -101,6 +102,7 @@ def test_matches_plain_python(spark, data_root):
     assert all(r.n == pytest.approx(1.0, abs=1e-12) for r in norms)
 
 
+# Made-up stays for the test.
 RECORDS = [
     (1, "diabetes insulin", "Diabetes", "Harrowmere Lantern"),
     (2, "asthma inhaler", "Asthma", "Harrowmere Lantern"),

@@ -114,6 +114,7 @@ def test_sector_stream_survives_restart(spark, scratch):
     base = dt.datetime(2024, 1, 1)
     schema = NEWS_EVENTS
 
+    # Made-up feed items for the test; some are re-deliveries or arrive late.
     def item(i, sector, late=0):
         return (i, "2024-01-01", "h", "e", "1", "2", sector, "Positive", "Low", "c", None, None, base + dt.timedelta(days=late))
 
