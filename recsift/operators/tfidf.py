@@ -14,13 +14,19 @@ row.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens, unigrams_and_bigrams
 
+# The id numbering below runs a small function in Python workers; ship this
+# module's code with it so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MAX_TERMS = 5000
 
 
