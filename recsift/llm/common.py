@@ -30,3 +30,8 @@ def whole_text(column: str = "text") -> Column:
 
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
+
+
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of doc_id, so that reruns choose the same."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
