@@ -37,13 +37,12 @@ def title_case(c: Column | str) -> Column:
     never trims or collapses white space.
     """
     runs = F.regexp_extract_all(as_col(c), F.lit(_LETTER_OR_OTHER_RUNS), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(r.substr(F.lit(2), F.length(r)))),
-        ).otherwise(r),
-    )
+    def fix(run: Column) -> Column:
+        first = F.upper(F.substring(run, 1, 1))  # may be two letters: \u00df becomes SS
+        rest = F.concat(first.substr(F.lit(2), F.length(first)), run.substr(F.lit(2), F.length(run)))
+        return F.when(run.rlike(r"^\p{L}"), F.concat(F.substring(first, 1, 1), F.lower(rest))).otherwise(run)
+
+    fixed = F.transform(runs, fix)
     return F.when(as_col(c).isNotNull(), F.array_join(fixed, ""))
 
 

@@ -16,10 +16,10 @@ from .text import as_col, strip_unicode_space
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a bare fraction), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An ISO day, optionally followed by a space and a time of day.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from .kernel import first_record_per_key
 
-HEADER = 'For the search query "%s", the most relevant education policy documents are:\n'
+HEADER = "## Policies found for: %s\n"
 BULLET = (
-    '- **"%s"** (Policy ID: %s, Similarity Score: %.4f)\n'
-    "  A %s policy in %s (%s), targeting %s, status: %s, funding: $%sM.\n"
-    "  **Summary:** %s\n"
-    "  **Goals:** %s\n"
+    "### %s\n\n"
+    "| id | score | sector | region | year | for | status | million USD |\n|---|---|---|---|---|---|---|---|\n"
+    "| %s | %.4f | %s | %s | %s | %s | %s | %s |\n\n"
+    "%s\n\n*Aims:* %s\n"
 )
-NO_HITS = 'No relevant policies found for query "%s".'
+NO_HITS = "## Nothing found for: %s"
+
 
 def _text(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -44,11 +45,11 @@ def result_digest(requests: DataFrame, hits: DataFrame, policies: DataFrame) ->
     come from the earliest policy record with its policy id (empty text when
     there is none, title ``Unknown``).
     """
-    first = first_record_per_key(policies, "policy_id", "record_id", FIELDS).drop("record_id", "n_records")
+    first = first_record_per_key(policies, "policy_id", "record_id", FIELDS).drop("record_id")
     h = hits.join(first, "policy_id", "left")
     bullet = F.format_string(
         BULLET,
-        F.coalesce(F.col("title"), F.lit("Unknown")), F.coalesce(F.col("policy_id"), F.lit("None")), F.col("score"),
+        F.when(F.col("n_records").isNull(), "Unknown").otherwise(_text("title")), F.coalesce(F.col("policy_id"), F.lit("None")), F.col("score"),
         *[_text(c) for c in ("sector", "region", "year", "target_group", "status", "funding_million_usd", "summary", "goals")],
     )
     per_req = h.groupBy("request_id").agg(

@@ -10,23 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.indexing import TextIndex
 from ..operators.requests import validate_requests
 from ..session import job_folder, source_tag
-from ..sources.index_store import SavedIndex, latest_version, load_index_at, save_index
-from ..sources.tables import read_table
+from ..sources.index_store import TABLES, SavedIndex, latest_version, load_index_at, save_index
+from ..sources.tables import read_table, table_path
 
 
-def source_state(spark: SparkSession, tables_dir: str) -> str:
-    """The source folder's path plus the name, size and modification time of
-    each entry in it, so saved tables are keyed by the exact inputs."""
+#: The table behind each family of saved tables, named by the first word of its name.
+SOURCE_TABLES = {
+    "healthcare": "admissions", "education": "policies", "financial": "news_events", "documents": "documents", "request": "search_requests",
+}
+
+
+def source_state(spark: SparkSession, path: str) -> str:
+    """A table's path plus the path, size and modification time of every file
+    in it, at any depth, so saved tables are keyed by their exact input."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = sorted(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path))
-    return tables_dir.rstrip("/") + "|" + "|".join(entries)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return path + "|" + "|".join(sorted(found))
 
 
 def saved_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """The folder of one job's saved tables for one state of a source folder."""
-    return job_folder(spark, source_tag(source_state(spark, tables_dir)), name)
+    """The folder of one job's saved tables for one state of the table it reads."""
+    table = table_path(tables_dir, SOURCE_TABLES[name.split("_")[0]])
+    return job_folder(spark, source_tag(source_state(spark, table)), name)
+
+
+def stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder of one stream's progress and output. It depends on the source's
+    path alone, so the stream goes on where it stopped when files arrive."""
+    return job_folder(spark, source_tag(tables_dir), name)
+
+
+def stream_source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to read a table from as a stream, and the file name to keep to if the table is one file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, table), None
+    return tables_dir, f"{table}.parquet"
 
 
 def save_and_reload(spark: SparkSession, index: TextIndex, root: str, name: str) -> SavedIndex:
@@ -41,7 +66,8 @@ def load_or_build(spark: SparkSession, root: str, key: str, build: Callable[[],
     if location is not None:
         try:
             saved = load_index_at(spark, location, key)
-            saved.meta.first()
+            for table in TABLES:
+                getattr(saved, table).count()  # reads the footer of every file
             return saved
         except Exception:
             pass

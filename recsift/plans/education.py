@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import shorten
+from ..functions.text import empty_if_null, shorten
 from ..operators import charts, profile
 from ..operators.indexing import build_index, index_shape, materialize, top_terms
 from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_scores, rank_hits, term_query_vectors
@@ -50,7 +50,7 @@ def education_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def education_policy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return policy_raw_text(raw_policies(spark, tables_dir)).select(KEY, "policy_id", "text_for_nlp")
+    return policy_raw_text(raw_policies(spark, tables_dir)).select(KEY, empty_if_null("policy_id").alias("policy_id"), "text_for_nlp")
 
 
 def funding_impact_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,11 +306,11 @@ def answer_education_kernel(requests: DataFrame, terms: DataFrame, vectors: Data
     policy id (title ``Unknown`` when there is none)."""
     metric = kernel_metric(terms)
     hits = vector_hits(requests, terms, vectors, metric)
-    first = first_record_per_key(policies, "policy_id", KEY, ["title", "sector", "year", "summary"]).drop(KEY, "n_records")
+    first = first_record_per_key(policies, "policy_id", KEY, ["title", "sector", "year", "summary"]).drop(KEY)
     out = hits.join(first, "policy_id", "left")
     return out.select(
         "request_id", "rank", KEY, "policy_id", "score", F.lit(metric).alias("metric"),
-        F.coalesce(F.col("title"), F.lit("Unknown")).alias("title"), "sector", "year", "summary",
+        F.when(F.col("n_records").isNull(), "Unknown").otherwise(F.col("title")).alias("title"), "sector", "year", "summary",
     )
 
 

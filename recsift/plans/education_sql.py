@@ -66,7 +66,7 @@ RAW_POLICY_TEXT = policy_text(
     "impact_score", "stakeholders", "summary", "goals", "full_text",
 )
 
-EDUCATION_POLICY_TEXT_SQL = f"SELECT record_id, policy_id, {RAW_POLICY_TEXT} AS text_for_nlp FROM policies"
+EDUCATION_POLICY_TEXT_SQL = f"SELECT record_id, coalesce(policy_id, '') AS policy_id, {RAW_POLICY_TEXT} AS text_for_nlp FROM policies"
 
 FUNDING_IMPACT_CATEGORIES_SQL = f"""
 SELECT record_id, funding_million_usd, funding_category, impact_score, impact_category FROM {CLEAN_POLICIES}
@@ -215,7 +215,7 @@ ranked AS (SELECT s.*, r.k, CAST(row_number() OVER (PARTITION BY s.request_id OR
 firsts AS (SELECT policy_id, title, sector, year, summary FROM (
   SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY record_id) AS rn FROM policies WHERE policy_id IS NOT NULL) WHERE rn = 1)
 SELECT ranked.request_id, ranked.rank, ranked.record_id, v.policy_id, ranked.score, 'kernel' AS metric,
-  coalesce(f.title, 'Unknown') AS title, f.sector, f.year, f.summary
+  CASE WHEN f.policy_id IS NULL THEN 'Unknown' ELSE f.title END AS title, f.sector, f.year, f.summary
 FROM ranked JOIN policy_vectors v USING (record_id) LEFT JOIN firsts f ON f.policy_id = v.policy_id
 WHERE ranked.rank <= ranked.k
 """

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def first_usable(candidates: Sequence[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
@@ -24,7 +25,7 @@ def first_usable(candidates: Sequence[tuple[str, Callable[[], DataFrame]]]) -> D
             if df.isEmpty():
                 problems.append(f"{name}: empty")
                 continue
-        except (AnalysisException, FileNotFoundError, OSError) as err:
+        except (PySparkException, Py4JJavaError, OSError) as err:
             problems.append(f"{name}: {type(err).__name__}")
             continue
         return df.select(F.lit(name).alias("source"), *df.columns)
