@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, job_folder
 from ..sources.tables import read_table
 
 #: A word is a run of anything but these: space, tab, line feed, vertical tab, form feed, return.
@@ -23,6 +25,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As ``saved``, for tables of many rows: in compressed columns, a fraction of the size."""
+    path = job_folder(df.sparkSession, "corpus", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -29,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, saved, whole_text
+from .common import documents, whole_text, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -126,19 +126,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", whole_text().alias("text"))
     split = F.arrow_udf(_runs, "array<struct<anchor:bigint,content:bigint,first:bigint,last:bigint>>")
     found = docs.select("doc_id", F.explode(split("text")).alias("r")).select("doc_id", "r.*")
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"))
+    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
     anchors = contents.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("variants")).filter("all > 1")
-    shared = saved(contents.join(anchors, "anchor").select("anchor", "content", (F.col("n") > 1).alias("repeated"), "variants"))
+    shared = written(contents.join(anchors, "anchor").select("anchor", "content", (F.col("n") > 1).alias("repeated"), "shown", "variants"))
     state = found.join(shared, ["anchor", "content"])
-    # A repeated run is gone as a whole, but where its anchor has other runs too, these are compared with it.
+    # A repeated run is gone as a whole. Where its anchor has other runs too, these are compared with one copy of it.
     marks = state.select("doc_id", F.explode(F.filter(F.array(
         F.when(F.col("repeated"), F.struct("first", "last", F.lit(True).alias("whole"))),
-        F.when(F.col("variants") > 1, F.struct("first", "last", F.lit(False).alias("whole"))),
+        F.when((F.col("variants") > 1) & (~F.col("repeated") | (F.col("doc_id") == F.col("shown"))), F.struct("first", "last", F.lit(False).alias("whole"))),
     ), lambda m: m.isNotNull())).alias("m")).groupBy("doc_id").agg(F.collect_list("m").alias("marks"))
-    marks = saved(marks)
+    marks = written(marks)
     marked = docs.join(marks, "doc_id", "left")
     single = F.arrow_udf(_strings, "array<struct<at:bigint,string:bigint>>")
-    strings = saved(docs.join(marks, "doc_id").select("doc_id", F.explode(single("text", "marks")).alias("s")).select("doc_id", "s.*"))
+    strings = written(docs.join(marks, "doc_id").select("doc_id", F.explode(single("text", "marks")).alias("s")).select("doc_id", "s.*"))
     twice = strings.groupBy("string").count().filter("count > 1").select("string")
     starts = strings.join(twice, "string").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
     clean = F.arrow_udf(_cleaned, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
