@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EXAMPLES = 2000
 NEIGHBOURS, BLOCK = 15, 64
 #: A term tells if the classes' shares of texts with it differ by so many standard errors.
-TELLING = 4.5
+TELLING = 6.0
 PREFIXES = (4, 5, 8)
 THRESHOLD = 0.3
 
@@ -146,11 +146,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Index:
 
 def toxicity(text: Column, index: Index) -> Column:
     """(score, nearest) of a text: the probability, and the cosine of its nearest example."""
-    shared = SparkSession.active().sparkContext.broadcast(index)
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch]
+            found = [index.score(t.as_py()) for t in batch]
             yield pa.StructArray.from_arrays([pa.array([x[k] for x in found], pa.float64()) for k in (0, 1)], ["score", "nearest"])
 
     return F.arrow_udf(run, "score double, nearest double")(text)
