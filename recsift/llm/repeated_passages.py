@@ -2,17 +2,21 @@
 
 A byte goes if it lies in a 200-byte string that also starts anywhere else,
 in another document or the same one. Writing down every such string would
-multiply the corpus by 200, so strings are first told apart by *anchors*: of
-the 32-byte pieces in a string, the one with the least hash. Equal strings
-have equal anchors, and neighbouring strings mostly share one, so a document
-falls into runs of strings with a common anchor.
+multiply the corpus by 200. Instead, groups of strings with a common part are
+expanded breadth-first, the common part growing until it is the whole string:
 
-* Runs whose anchor occurs nowhere else hold no repeated string.
-* Runs whose whole content occurs elsewhere hold nothing else.
-* In the rest, at the edges of repeated passages, strings are compared one
-  by one, by 64-bit hashes.
+* First, strings share an *anchor*: of the 32-byte pieces in a string, the one
+  with the least hash. Equal strings have equal anchors, and neighbouring
+  strings mostly share one, so a document falls into runs of strings.
+* Runs are split into blocks of eight strings that have the same place around
+  their anchor. All strings of a block share 193 bytes.
+* Blocks are split into single strings.
 
-Only counts are shuffled, and they are summed within each task first, so a
+At each step, stretches whose common part occurs nowhere else hold no repeated
+string, and those whose whole content occurs elsewhere hold nothing else. Only
+the rest, at the edges of repeated passages, goes on to the next step.
+
+Stretches are counted within each task before counts are shuffled, so a
 passage in a third of all documents costs one row per task. Null texts count
 as empty. Rows are told apart by doc_id. Extra columns are ignored.
 """
@@ -35,23 +39,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of a repeated string, and of the pieces that anchors are chosen from.
 LENGTH, PIECE = 200, 32
+#: Strings in a block.
+BLOCK = 8
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(11).integers(0, 2**63, 256, np.uint64)
+#: Powers of the base and of its inverse, as far as texts needed them so far.
+_POWERS: dict[int, np.ndarray] = {}
+
+STRETCH = "struct<core:bigint,content:bigint,place:bigint,first:bigint,last:bigint>"
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    if len(_POWERS.get(base, ())) < count:
+        factors = np.full(max(count, 1 << 16), base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.cumprod(factors, dtype=np.uint64)
+    return _POWERS[base][:count]
 
 
 class Hashes:
     """64-bit hashes of any stretch of a text, from running sums."""
 
     def __init__(self, data: np.ndarray) -> None:
-        def powers(base: int) -> np.ndarray:
-            factors = np.full(len(data) + 1, base, np.uint64)
-            factors[0] = 1
-            return np.cumprod(factors, dtype=np.uint64)
-
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * powers(_BASE)[:-1], dtype=np.uint64, out=self.sums[1:])
-        self.back = powers(_INVERSE)
+        np.cumsum(_BYTES[data] * powers(_BASE, len(data)), dtype=np.uint64, out=self.sums[1:])
+        self.back = powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * self.back[start]
@@ -60,10 +72,10 @@ class Hashes:
 
 
 def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, content, first and last start of each run of strings."""
+    """Anchor, content, anchor's place, first and last start of each run of strings."""
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashes = Hashes(data)
     at = np.arange(len(data) - PIECE + 1)
     pieces = hashes.of(at, at + PIECE)
@@ -74,14 +86,13 @@ def runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[:count], least[reach - span : reach - span + count])
     first = np.flatnonzero(np.diff(least, prepend=~least[:1]))
     last = np.append(first[1:], count) - 1
-    anchor = pieces[(least[first] & np.uint64((1 << 28) - 1)).astype(np.int64)]
-    return anchor.astype(np.int64), hashes.of(first, last + LENGTH).astype(np.int64), first, last
+    place = (least[first] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    return pieces[place].astype(np.int64), hashes.of(first, last + LENGTH).astype(np.int64), place, first, last
 
 
-def _nested(lists: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.Array:
-    ends = np.cumsum([0] + [len(x[0]) for x in lists], dtype=np.int32)
-    columns = [pa.array(np.concatenate([x[k] for x in lists]) if lists else np.zeros(0, np.int64), pa.int64()) for k in range(len(names))]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, list(names)))
+def _nested(ends: np.ndarray, columns: tuple[np.ndarray, ...]) -> pa.Array:
+    values = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["core", "content", "place", "first", "last"])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -90,59 +101,91 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 
 def _runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield _nested([runs(_bytes(t)) for t in batch], ("anchor", "content", "first", "last"))
+        found = [runs(_bytes(t)) for t in batch]
+        yield _nested(np.cumsum([0] + [len(f[0]) for f in found]), tuple(np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in range(5)))
 
 
-def _strings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, marks in batches:
-        found = []
-        for text, own in zip(texts, marks):
-            at = [np.arange(m["first"], m["last"] + 1) for m in own.as_py() or [] if not m["whole"]]
-            at = np.concatenate(at) if at else np.zeros(0, np.int64)
-            found.append((at, Hashes(_bytes(text)).of(at, at + LENGTH).astype(np.int64) if len(at) else at))
-        yield _nested(found, ("at", "string"))
+        yield pa.array([[data[m["first"] : m["last"] + LENGTH] for m in own] for data, own in ((t.as_py().encode(), m.as_py()) for t, m in zip(texts, marks))], pa.list_(pa.binary()))
+
+
+def splitter(width: int):
+    """A function that splits stretches of strings into blocks of ``width``, lined up by their anchors.
 
+    It takes the bytes of a run, where they start, the anchor's place, and the
+    first and last start of the stretch.
+    """
 
-def _cleaned(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, marks, starts in batches:
+    def split(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *numbers in batches:
+            start, place, first, last = (n.to_numpy(zero_copy_only=False) for n in numbers)
+            contents = texts.to_pylist()
+            # where each row's document would start if its bytes stood in the joined ones
+            origin = np.cumsum([0] + [len(c) for c in contents])[:-1] - start
+            hashes = Hashes(np.frombuffer(b"".join(contents), np.uint8))
+            low, high = (place - last) // width, (place - first) // width
+            ends = np.concatenate([[0], np.cumsum(high - low + 1)]).astype(np.int64)
+            row = np.repeat(np.arange(len(contents)), high - low + 1)
+            near = (np.arange(ends[-1]) - ends[row] + low[row]) * width
+            far = np.minimum(near + width - 1, LENGTH - PIECE)
+            own, place = origin[row], place[row]
+            first, last = np.maximum(place - far, first[row]), np.minimum(place - near, last[row])
+            core = hashes.of(own + place - near, own + place - far + LENGTH)
+            yield _nested(ends, (core.astype(np.int64), hashes.of(own + first, own + last + LENGTH).astype(np.int64), place, first, last))
+
+    return F.arrow_udf(split, f"array<{STRETCH}>")
+
+
+def _cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, marks in batches:
         rows = []
-        for text, own, single in zip(texts, marks, starts):
+        for text, own in zip(texts, marks):
             data = _bytes(text)
             edge = np.zeros(len(data) + 1, np.int64)
-            for m in own.as_py() or []:
-                if m["whole"]:
-                    edge[m["first"]] += 1
-                    edge[m["last"] + LENGTH] -= 1
-            at = np.array(single.as_py() or [], np.int64)
-            np.add.at(edge, at, 1)
-            np.subtract.at(edge, at + LENGTH, 1)
+            if own.is_valid:
+                np.add.at(edge, own.values.field("first").to_numpy(), 1)
+                np.subtract.at(edge, own.values.field("last").to_numpy() + LENGTH, 1)
             gone = np.cumsum(edge)[:-1] > 0
             rows.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), "kept_sha256": hashlib.sha256(data[~gone].tobytes()).hexdigest()})
         yield pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
 
 
+def compared(stretches: DataFrame) -> DataFrame:
+    """The stretches that are ``repeated`` as a whole, and those ``open`` to the next step.
+
+    A repeated stretch is gone. Where its common part has other surroundings
+    too, these are compared with one copy of it.
+    """
+    contents = stretches.groupBy("core", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
+    cores = contents.groupBy("core").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("variants")).filter("all > 1")
+    shared = written(contents.join(cores, "core").select("core", "content", (F.col("n") > 1).alias("repeated"), (F.col("variants") > 1).alias("mixed"), "shown"))
+    state = stretches.join(shared, ["core", "content"]).withColumn("open", F.expr("mixed and (not repeated or doc_id = shown)"))
+    return written(state.drop("core", "content", "mixed", "shown").filter("repeated or open"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """What stays of each document (doc_id, text): sizes, removed stretches and a digest of the rest."""
     docs = docs.select("doc_id", whole_text().alias("text"))
-    split = F.arrow_udf(_runs, "array<struct<anchor:bigint,content:bigint,first:bigint,last:bigint>>")
-    found = docs.select("doc_id", F.explode(split("text")).alias("r")).select("doc_id", "r.*")
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
-    anchors = contents.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("variants")).filter("all > 1")
-    shared = written(contents.join(anchors, "anchor").select("anchor", "content", (F.col("n") > 1).alias("repeated"), "shown", "variants"))
-    state = found.join(shared, ["anchor", "content"])
-    # A repeated run is gone as a whole. Where its anchor has other runs too, these are compared with one copy of it.
-    marks = state.select("doc_id", F.explode(F.filter(F.array(
-        F.when(F.col("repeated"), F.struct("first", "last", F.lit(True).alias("whole"))),
-        F.when((F.col("variants") > 1) & (~F.col("repeated") | (F.col("doc_id") == F.col("shown"))), F.struct("first", "last", F.lit(False).alias("whole"))),
-    ), lambda m: m.isNotNull())).alias("m")).groupBy("doc_id").agg(F.collect_list("m").alias("marks"))
-    marks = written(marks)
-    marked = docs.join(marks, "doc_id", "left")
-    single = F.arrow_udf(_strings, "array<struct<at:bigint,string:bigint>>")
-    strings = written(docs.join(marks, "doc_id").select("doc_id", F.explode(single("text", "marks")).alias("s")).select("doc_id", "s.*"))
-    twice = strings.groupBy("string").count().filter("count > 1").select("string")
-    starts = strings.join(twice, "string").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    found = written(docs.select("doc_id", F.explode(F.arrow_udf(_runs, f"array<{STRETCH}>")("text")).alias("r")).select("doc_id", "r.*"))
+    whole = compared(found)
+
+    # The bytes of the runs at edges are taken out once; both later steps read only these.
+    edges = whole.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "last")).alias("marks"))
+    cut = F.arrow_udf(_cut, "array<binary>")
+    edges = docs.join(edges, "doc_id").select("doc_id", F.explode(F.arrays_zip("marks", cut("text", "marks").alias("bytes"))).alias("e"))
+    edges = written(edges.select("doc_id", "e.marks.*", F.col("e.bytes").alias("bytes")).withColumnRenamed("first", "run"))
+    blocks = edges.select("doc_id", "run", F.explode(splitter(BLOCK)("bytes", "run", "place", "run", "last")).alias("b"))
+    blocks = compared(blocks.select("doc_id", "run", "b.*"))
+    rest = edges.select("doc_id", "run", "bytes").join(blocks.filter("open"), ["doc_id", "run"])
+    strings = rest.select("doc_id", F.explode(splitter(1)("bytes", "run", "place", "first", "last")).alias("s")).select("doc_id", "s.*")
+    twice = strings.groupBy("content").count().filter("count > 1").select("content")
+    single = strings.join(twice, "content")
+
+    gone = [s.select("doc_id", "first", "last") for s in (whole.filter("repeated"), blocks.filter("repeated"), single)]
+    gone = gone[0].union(gone[1]).union(gone[2]).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("gone"))
     clean = F.arrow_udf(_cleaned, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
-    return marked.join(starts, "doc_id", "left").select("doc_id", clean("text", "marks", "starts").alias("c")).select("doc_id", "c.*")
+    return docs.join(gone, "doc_id", "left").select("doc_id", clean("text", "gone").alias("c")).select("doc_id", "c.*")
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
