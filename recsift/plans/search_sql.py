@@ -5,7 +5,8 @@ fill short hit lists naturally; filters are evaluated per pair. That is
 only sensible at test scale, which is what this SQL is for.
 """
 
-from .financial_sql import CLEAN_NEWS
+from .education_sql import VOCABULARY_TOP_TERMS_SQL, index_ctes
+from .financial_sql import CLEAN_NEWS, SEARCH_REQUEST_VALIDATION_SQL
 from .healthcare_sql import CLEAN_STAYS, HEALTHCARE_TEXT, STAYS, TOKENS
 
 _BIGRAMS = "t || list_transform(range(1, greatest(len(t), 1)), lambda i: t[i] || ' ' || t[i + 1])"
@@ -103,3 +104,34 @@ SELECT r.request_id, count(d.record_id)::BIGINT
 FROM {accepted_requests('education', 10)} r LEFT JOIN policies d ON {_EDU_FILTERS}
 GROUP BY r.request_id
 """
+
+REQUEST_OUTCOME_PROFILE_SQL = f"""
+SELECT domain, coalesce(reason, 'accepted') AS outcome, count(*)::BIGINT AS n_requests,
+  sum(CASE WHEN status = 'accepted' THEN least(k, coalesce(n_matching, CASE domain
+    WHEN 'financial' THEN (SELECT count(DISTINCT news_id) FROM news_events)
+    WHEN 'healthcare_kernel' THEN (SELECT count(DISTINCT admission_id) FROM admissions)
+    ELSE (SELECT count(*) FROM policy_vectors) END)) ELSE 0 END)::BIGINT AS n_hits
+FROM ({SEARCH_REQUEST_VALIDATION_SQL}) LEFT JOIN ({FILTERED_ROW_COUNT_SQL}) USING (request_id)
+WHERE domain IN ('healthcare', 'education', 'financial', 'education_kernel', 'healthcare_kernel')
+GROUP BY ALL
+"""
+
+
+def _vocabulary(docs: str, cap: int) -> str:
+    return f"(WITH {index_ctes(docs, cap)} SELECT term FROM vocab)"
+
+
+QUERY_VOCABULARY_COVERAGE_SQL = f"""
+WITH known AS (
+  SELECT 'healthcare' AS domain, term FROM {_vocabulary(f"SELECT admission_id AS record_id, text FROM ({CLEAN_STAY_TEXT})", 5000)}
+  UNION ALL SELECT 'education', term FROM ({VOCABULARY_TOP_TERMS_SQL})
+  UNION ALL SELECT 'financial', term FROM {_vocabulary(f"SELECT news_id AS record_id, market_text AS text FROM {CLEAN_NEWS}", 5000)}
+  UNION ALL SELECT 'healthcare_kernel', term FROM {_vocabulary(f"SELECT admission_id AS record_id, text FROM ({_FALLBACK})", 20000)}
+  UNION ALL SELECT 'education_kernel', term FROM kernel_terms),
+requests AS (SELECT request_id, domain, {TOKENS.format('query_text')} AS t FROM search_requests
+  WHERE domain IN ('healthcare', 'education', 'financial', 'education_kernel', 'healthcare_kernel')),
+found AS (SELECT request_id, count(*) AS n FROM (SELECT request_id, domain, unnest(t) AS term FROM requests) JOIN known USING (domain, term) GROUP BY ALL)
+SELECT request_id, domain, len(t)::BIGINT AS n_tokens, coalesce(n, 0)::BIGINT AS n_known,
+  CASE WHEN len(t) > 0 THEN coalesce(n, 0) / len(t) END AS coverage
+FROM requests LEFT JOIN found USING (request_id)
+"""

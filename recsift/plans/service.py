@@ -4,15 +4,18 @@ series named at run time, request validation and filtered counts."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import tokens
 from ..functions.values import parse_number, round_half_even
 from ..operators import charts, profile
 from ..operators.prepare import distinct_by_key
-from ..operators.requests import EDUCATION_FILTERS, HEALTHCARE_FILTERS
-from ..operators.search import UNFILTERED, passing_records, pattern_or_null, with_filter_combination
+from ..operators.requests import EDUCATION_FILTERS, HEALTHCARE_FILTERS, MAX_K
+from ..operators.search import UNFILTERED, passing_records, pattern_or_null, present, with_filter_combination
+from ..operators.tfidf import fit_vocabulary, term_counts
 from ..sources.tables import read_table
 from . import education, financial, healthcare
 from .common import saved_folder, validated_requests
@@ -163,6 +166,7 @@ def search_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _filtered_counts(records: DataFrame, key: str, reqs: DataFrame, filters) -> DataFrame:
+    filters = present(filters, records)
     combos_req = with_filter_combination(reqs, filters)
     fields = [pattern_or_null(F.col(f.request_col)).alias(f"f{i}") for i, f in enumerate(filters)]
     combos = combos_req.select("combo", *fields).distinct()
@@ -186,3 +190,46 @@ def filtered_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         validated.where(F.col("domain") == "education"), EDUCATION_FILTERS,
     )
     return h.unionByName(e)
+
+
+def request_outcome_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests of each domain were accepted, or rejected for which
+    reason, and how many hits they get in total.
+
+    A request gets ``k`` hits, or all records that pass its filters when these
+    are fewer: hit lists are filled with records of score zero.
+    """
+    requests = validated_requests(spark, tables_dir).where(F.col("domain").isin(*MAX_K))
+    keys = {"financial": ("news_events", "news_id"), "healthcare_kernel": ("admissions", "admission_id"), "education_kernel": ("policy_vectors", "record_id")}
+    sizes = reduce(DataFrame.unionByName, [
+        read_table(spark, tables_dir, table).agg(F.countDistinct(key).alias("n_records")).select(F.lit(domain).alias("domain"), "n_records")
+        for domain, (table, key) in keys.items()
+    ])
+    found = requests.join(filtered_row_count(spark, tables_dir), "request_id", "left").join(sizes, "domain", "left")
+    hits = F.when(F.col("verdict") == "accepted", F.least("k", F.coalesce("n_matching", "n_records"))).otherwise(0)
+    return found.groupBy("domain", F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.sum(hits).cast("long").alias("n_hits")
+    )
+
+
+def query_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of each request's words its domain's index vocabulary knows.
+
+    Low shares show where people search for things the index can't find.
+    Repeated words count each time; a request without words has no share.
+    """
+    stays = healthcare.healthcare_clean_records(spark, tables_dir)
+    vocabularies = {
+        "healthcare": fit_vocabulary(term_counts(stays, healthcare.KEY, "text_for_nlp"), stays.count()).terms,
+        "education": education.vocabulary_top_terms(spark, tables_dir),
+        "financial": financial.financial_index(spark, tables_dir).vocabulary,
+        "healthcare_kernel": healthcare.fallback_index(spark, tables_dir).vocabulary,
+        "education_kernel": read_table(spark, tables_dir, "kernel_terms"),
+    }
+    known = reduce(DataFrame.unionByName, [v.select(F.lit(domain).alias("domain"), "term", F.lit(1).alias("known")) for domain, v in vocabularies.items()])
+    requests = read_table(spark, tables_dir, "search_requests").where(F.col("domain").isin(*vocabularies))
+    words = requests.select("request_id", "domain", F.explode_outer(tokens(F.col("query_text"))).alias("term"))
+    counted = words.join(known, ["domain", "term"], "left").groupBy("request_id", "domain").agg(
+        F.count("term").alias("n_tokens"), F.count("known").alias("n_known")
+    )
+    return counted.withColumn("coverage", F.when(F.col("n_tokens") > 0, F.col("n_known") / F.col("n_tokens")))

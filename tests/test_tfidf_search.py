@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recsift.operators.indexing import build_index
-from recsift.operators.search import RecordFilter, all_row_scores, top_k_search
+from recsift.operators import search
+from recsift.operators.kernel import kernel_search_postings
+from recsift.operators.search import RecordFilter, all_row_scores, attach_fields, top_k_search
 
 # A made-up five-row corpus for the test.
 FIVE = [
@@ -143,3 +145,36 @@ def test_filtered_top_k_with_zero_fill(spark):
     score = {h.row_id: h.similarity for h in plain}
     for rank, row, sim in by[11]:
         assert score[row] == sim
+
+
+def test_many_requests_are_answered_in_blocks(spark, monkeypatch):
+    recs = spark.createDataFrame([(k, f"common w{k % 7} v{k}") for k in range(60)], "row_id long, text string")
+    idx = build_index(recs, "row_id", "text", max_terms=None)
+    reqs = spark.createDataFrame([(k, f"common w{k % 7}", 4) for k in range(25)], "request_id long, query_text string, k long")
+    answer = lambda: sorted(map(tuple, top_k_search(recs, idx.postings, idx.vocabulary, reqs, "row_id", 4).collect()))
+    at_once = answer()
+    monkeypatch.setattr(search, "REQUEST_BLOCK", 6)
+    assert answer() == at_once and len(at_once) == 100
+
+
+def test_a_task_keeps_at_most_k_candidates_of_a_request_even_among_ties():
+    found = search.pd.DataFrame({"request_id": [1] * 6 + [2], "row_id": [9, 8, 7, 6, 5, 4, 3], "sim": [0.5] * 5 + [0.7, 0.1]})
+    kept = search.best_of(found, "row_id", 3)
+    assert list(zip(kept["request_id"], kept["row_id"])) == [(1, 4), (1, 5), (1, 6), (2, 3)]
+
+
+def test_columns_that_records_lack_are_skipped_or_empty(spark):
+    recs = spark.createDataFrame(RECORDS, "row_id long, text string, condition string, hospital string").drop("condition")
+    idx = build_index(recs, "row_id", "text", max_terms=None)
+    reqs = spark.createDataFrame([(1, "diabetes", 5, "Asthma", "harrow")], "request_id long, query_text string, k long, condition string, hospital string")
+    filters = (RecordFilter("condition", "condition"), RecordFilter("hospital", "hospital"))
+    hits = attach_fields(top_k_search(recs, idx.postings, idx.vocabulary, reqs, "row_id", 5, filters), recs, "row_id", ["hospital", "condition"])
+    assert {(h.row_id, h.hospital, h.condition) for h in hits.collect()} == {(k, "Harrowmere Lantern", "") for k in (1, 2, 5)}
+
+
+def test_kernel_search_scores_identical_text_with_one(spark):
+    recs = spark.createDataFrame([(1, "red"), (2, "red blue"), (3, "blue green")], "row_id long, text string")
+    idx = build_index(recs, "row_id", "text", max_terms=10)
+    reqs = spark.createDataFrame([(1, "red blue", 3)], "request_id long, query_text string, k long")
+    best = kernel_search_postings(recs, idx.postings, idx.vocabulary, reqs, "row_id", 3).where("rank = 1").first()
+    assert (best.row_id, best.similarity) == (2, 1.0)
