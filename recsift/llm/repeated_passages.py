@@ -157,11 +157,14 @@ def compared(stretches: DataFrame) -> DataFrame:
     A repeated stretch is gone. Where its common part has other surroundings
     too, these are compared with one copy of it.
     """
-    contents = stretches.groupBy("core", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
-    cores = contents.groupBy("core").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("variants")).filter("all > 1")
-    shared = written(contents.join(cores, "core").select("core", "content", (F.col("n") > 1).alias("repeated"), (F.col("variants") > 1).alias("mixed"), "shown"))
-    state = stretches.join(shared, ["core", "content"]).withColumn("open", F.expr("mixed and (not repeated or doc_id = shown)"))
-    return written(state.drop("core", "content", "mixed", "shown").filter("repeated or open"))
+    cores = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.expr("min(content) < max(content)").alias("mixed")).filter("n > 1")
+    common = written(stretches.join(cores.drop("n"), "core"))
+    mixed = common.filter("mixed")
+    contents = mixed.groupBy("core", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
+    state = mixed.join(contents, ["core", "content"]).withColumns({"repeated": F.expr("n > 1"), "open": F.expr("n = 1 or doc_id = shown")})
+    same = common.filter("not mixed").withColumns({"repeated": F.lit(True), "open": F.lit(False)})
+    kept = [c for c in state.columns if c not in ("core", "content", "mixed", "n", "shown")]
+    return written(state.select(kept).union(same.select(kept)))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
