@@ -12,6 +12,8 @@ from ..sources.tables import read_table
 
 #: A word is a run of anything but these: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Groups holding more than one in this many rows of a table are dealt over several tasks.
+SPREAD = 1000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +34,38 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Interim:
+    """Written tables of one step, which can go once the next step is written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder, self.count = spark, job_folder(spark, "corpus", uuid.uuid4().hex), 0
+
+    def written(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to what a written table says of their groups, where one
+    group may hold most rows. Its column ``n`` is the number of rows in each.
+
+    Fewer than ``SPREAD`` groups can hold over 1 / ``SPREAD`` of all rows, so
+    their keys are always few enough to broadcast.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 1
+    large = F.broadcast(groups.filter(F.col("n") * SPREAD > total).select(*keys, F.floor(F.col("n") * SPREAD / total).alias("parts")))
+    part = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "parts"), F.lit(0))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    dealt = rows.join(large, keys, "left").withColumn("part", part).drop("parts")
+    return dealt.join(groups.join(large, keys, "left").withColumn("part", parts).drop("parts"), [*keys, "part"], how).drop("part")
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))

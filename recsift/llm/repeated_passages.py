@@ -33,7 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, whole_text, written
+from .common import Interim, documents, whole_text, with_groups, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -157,21 +157,26 @@ def compared(stretches: DataFrame) -> DataFrame:
     A repeated stretch is gone. Where its common part has other surroundings
     too, these are compared with one copy of it.
     """
-    cores = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.expr("min(content) < max(content)").alias("mixed")).filter("n > 1")
-    common = written(stretches.join(cores.drop("n"), "core"))
+    step = Interim(stretches.sparkSession)
+    cores = step.written(stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.expr("min(content) < max(content)").alias("mixed")).filter("n > 1"))
+    common = step.written(with_groups(stretches, cores, ["core"]).drop("n"))
     mixed = common.filter("mixed")
-    contents = mixed.groupBy("core", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown"))
-    state = mixed.join(contents, ["core", "content"]).withColumns({"repeated": F.expr("n > 1"), "open": F.expr("n = 1 or doc_id = shown")})
+    contents = step.written(mixed.groupBy("core", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("shown")).filter("n > 1"))
+    state = with_groups(mixed, contents, ["core", "content"], "left").withColumns({"repeated": F.expr("n is not null"), "open": F.expr("n is null or doc_id = shown")})
     same = common.filter("not mixed").withColumns({"repeated": F.lit(True), "open": F.lit(False)})
     kept = [c for c in state.columns if c not in ("core", "content", "mixed", "n", "shown")]
-    return written(state.select(kept).union(same.select(kept)))
+    state = written(state.select(kept).union(same.select(kept)))
+    step.remove()
+    return state
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """What stays of each document (doc_id, text): sizes, removed stretches and a digest of the rest."""
     docs = docs.select("doc_id", whole_text().alias("text"))
-    found = written(docs.select("doc_id", F.explode(F.arrow_udf(_runs, f"array<{STRETCH}>")("text")).alias("r")).select("doc_id", "r.*"))
+    step = Interim(docs.sparkSession)
+    found = step.written(docs.select("doc_id", F.explode(F.arrow_udf(_runs, f"array<{STRETCH}>")("text")).alias("r")).select("doc_id", "r.*"))
     whole = compared(found)
+    step.remove()
 
     # The bytes of the runs at edges are taken out once; both later steps read only these.
     edges = whole.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "last")).alias("marks"))
@@ -179,11 +184,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     edges = docs.join(edges, "doc_id").select("doc_id", F.explode(F.arrays_zip("marks", cut("text", "marks").alias("bytes"))).alias("e"))
     edges = written(edges.select("doc_id", "e.marks.*", F.col("e.bytes").alias("bytes")).withColumnRenamed("first", "run"))
     blocks = edges.select("doc_id", "run", F.explode(splitter(BLOCK)("bytes", "run", "place", "run", "last")).alias("b"))
-    blocks = compared(blocks.select("doc_id", "run", "b.*"))
+    step = Interim(docs.sparkSession)
+    blocks = compared(step.written(blocks.select("doc_id", "run", "b.*")))
+    step.remove()
     rest = edges.select("doc_id", "run", "bytes").join(blocks.filter("open"), ["doc_id", "run"])
     strings = rest.select("doc_id", F.explode(splitter(1)("bytes", "run", "place", "first", "last")).alias("s")).select("doc_id", "s.*")
-    twice = strings.groupBy("content").count().filter("count > 1").select("content")
-    single = strings.join(twice, "content")
+    strings = written(strings.select("doc_id", "content", "first", "last"))
+    single = with_groups(strings, written(strings.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")), ["content"])
 
     gone = [s.select("doc_id", "first", "last") for s in (whole.filter("repeated"), blocks.filter("repeated"), single)]
     gone = gone[0].union(gone[1]).union(gone[2]).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("gone"))
