@@ -9,6 +9,8 @@ policy vectors. Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,8 +116,10 @@ def stratified_split_sector_status(spark: SparkSession, tables_dir: str) -> Data
 def prepare_split_tables(spark: SparkSession, tables_dir: str, out_dir: str, profiles: bool = True) -> dict[str, DataFrame]:
     """Profile the raw table, clean and split it, write train and test,
     profile the cleaned table and both sides. Returns the re-read sides and
-    (with ``profiles``) the profiles."""
+    (with ``profiles``) the profiles. Each run writes a folder of its own under
+    ``out_dir``, so tables still being read stay whole."""
     raw = raw_policies(spark, tables_dir)
+    out_dir = f"{out_dir}/{uuid.uuid4().hex}"
     split = materialize(stratified_split(spark, tables_dir))
     for side in ("train", "test"):
         split.where(F.col("split") == side).drop("split").write.mode("overwrite").parquet(f"{out_dir}/{side}")

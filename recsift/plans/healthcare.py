@@ -8,6 +8,8 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,10 +133,12 @@ def prepare_split_tables(spark: SparkSession, tables_dir: str, out_dir: str, fra
     """Clean, split and write the train and test tables (all cleaned
     columns); return both as re-read from the written files.
 
-    The split is a function of seed and key alone, so a rerun after a stop
-    rewrites identical tables.
+    Each run writes a folder of its own under ``out_dir``, so tables still
+    being read stay whole. The split is a function of seed and key alone, so a
+    rerun gives identical tables.
     """
     cleaned = healthcare_clean_records(spark, tables_dir)
+    out_dir = f"{out_dir}/{uuid.uuid4().hex}"
     split = materialize(exact_split(cleaned, KEY, fraction, seed))
     for side in ("train", "test"):
         split.where(F.col("split") == side).drop("split").write.mode("overwrite").parquet(f"{out_dir}/{side}")
