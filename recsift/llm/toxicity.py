@@ -1,23 +1,26 @@
 """Toxicity by the nearest labelled examples.
 
 A text is compared with labelled examples by the cosine of their TF-IDF
-vectors over *telling* terms: word beginnings that occur much more often in
-one class of examples than in the other. The examples stand in an inverted
-index cut into blocks. For each term, a block knows the largest weight in it,
-so a text's best possible cosine in a block is known before the block is
-read, and blocks that can't hold one of the nearest are skipped: the result
-is exact. Neighbours vote with their cosine as weight, and a monotone curve
-fitted on the examples turns votes into probabilities.
-
-Texts without a telling term, empty and null ones among them, get the share of
-toxic texts among such examples. Without any labelled text every score is 0.
+vectors. Terms are word beginnings, and every term of the examples counts; one
+that occurs more often in toxic examples than chance explains weighs more. So
+a rare slur outweighs a page of common words, while a text without any such
+word still meets the examples it resembles most.
+
+The examples stand in an inverted index whose postings are cut into blocks of
+examples. For each term, a block knows the largest weight in it, so a text's
+best possible cosine in a block is known before its postings are read, and
+blocks that can't hold one of the nearest are skipped: the result is exact.
+Neighbours vote, those nearly equal to the text by far the most, and a
+monotone curve fitted on the examples turns votes into probabilities.
+
+Texts without a known term, empty and null ones among them, get the share of
+toxic texts among all. Without any labelled text every score is 0.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,98 +37,134 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Labelled examples of each class, at most.
 EXAMPLES = 2000
 NEIGHBOURS, BLOCK = 15, 64
-#: A term tells if the classes' shares of texts with it differ by so many standard errors.
-TELLING = 6.0
+#: Blocks read before the others' best possible cosines are held against what was found, and texts compared at once.
+FIRST, TOGETHER = 4, 128
+#: Terms that one in so many examples holds stand in full blocks.
+COMMON = 32
+#: So many standard errors between the classes' shares of texts with a term can be chance.
+CHANCE = 3.0
 PREFIXES = (4, 5, 8)
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: str) -> Counter:
-    """Beginnings of the text's words, with how often each occurs."""
-    words = Counter(_WORD.findall(text.lower()))
-    found: Counter = Counter()
-    for word, n in words.items():
-        for start in {word[:k] for k in PREFIXES}:
-            found[start] += n
-    return found
+def beginnings(word: str) -> set[str]:
+    return {word[:k] for k in PREFIXES}
+
+
+class TermNumbers(dict):
+    """Numbers of a word's known terms, each word looked up once."""
+
+    def __init__(self, number: dict[str, int]) -> None:
+        self.number = number
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = found = tuple([self.number[t] for t in beginnings(word) if t in self.number])
+        return found
 
 
 class Index:
-    """Labelled examples in blocks, with the largest weight of each term in each block."""
+    """Postings of all terms of labelled examples, with the largest weight of each common term in each block."""
 
     def __init__(self, texts: list[str], labels: list[int], weight: tuple[float, float]) -> None:
         """``weight``: how many texts an example of class 0 and of class 1 stands for."""
-        y = np.array(labels, np.int64)
-        counted = [terms(t) for t in texts]
-        held = [Counter(t for c, label in zip(counted, labels) if label == k for t in c) for k in (0, 1)]
-        size = np.maximum(np.bincount(y, minlength=2), 1)
-        self.number: dict[str, int] = {}
-        idf = []
-        for term in sorted(held[1]):
-            a, b = held[1][term] / size[1], held[0][term] / size[0]
-            share = (held[1][term] + held[0][term]) / size.sum()
-            if a - b > TELLING * np.sqrt(share * (1 - share) * (1 / size[0] + 1 / size[1])) and a > 3 * b:
-                self.number[term] = len(idf)
-                idf.append(np.log(1 + 1 / share))
-        self.idf = np.array(idf)
-        vectors = [self.vector(c) for c in counted]
-        plain = np.array([v is None for v in vectors], bool)
-        mass = np.array(weight)[y] if len(y) else np.zeros(0)
-        self.rest = float((mass * y)[plain].sum() / max(mass[plain].sum(), 1e-9)) if plain.any() else 0.0
-        kept = sorted(np.flatnonzero(~plain), key=lambda k: int(vectors[k][0][vectors[k][1].argmax()]))  # like examples share blocks
-        count = -(-len(kept) // BLOCK)
-        self.blocks = np.zeros((count, len(idf), BLOCK), np.float32)
-        self.y, self.mass = np.zeros(count * BLOCK), np.zeros(count * BLOCK)
-        for place, k in enumerate(kept):
-            self.blocks[place // BLOCK, vectors[k][0], place % BLOCK] = vectors[k][1]
-            self.y[place], self.mass[place] = y[k], mass[k]
-        self.largest = self.blocks.max(axis=2) if count else np.zeros((0, len(idf)), np.float32)
-        votes = np.array([self.vote(vectors[k], place)[0] for place, k in enumerate(kept)])
-        self.curve = monotone(votes, self.y[: len(kept)], self.mass[: len(kept)])
-
-    def vector(self, counted: Counter) -> tuple[np.ndarray, np.ndarray] | None:
-        found = [(self.number[t], n) for t, n in counted.items() if t in self.number]
-        if not found:
-            return None
-        at, n = np.array(found).T
-        weights = (1 + np.log(n)) * self.idf[at]
-        return at, (weights / np.sqrt((weights**2).sum())).astype(np.float32)
-
-    def vote(self, vector: tuple[np.ndarray, np.ndarray], own: int = -1) -> tuple[float, float]:
-        """The nearest examples' vote, and the largest cosine. ``own``: an example not to count."""
-        at, weights = vector
-        bounds = self.largest[:, at] @ weights
-        best = np.zeros(0)
-        who = np.zeros(0, np.int64)
-        for block in np.argsort(-bounds):
-            if len(best) == NEIGHBOURS and bounds[block] <= best[-1]:
-                break
-            cosines = weights @ self.blocks[block, at]
-            places = block * BLOCK + np.arange(BLOCK)
-            near = (cosines > 0) & (places != own)
-            best, who = np.append(best, cosines[near]), np.append(who, places[near])
-            top = np.argsort(-best, kind="stable")[:NEIGHBOURS]
-            best, who = best[top], who[top]
-        if not len(best):
-            return 0.0, 0.0
-        votes = best * self.mass[who]
-        return float(votes @ self.y[who] / votes.sum()), float(best[0])
-
-    def score(self, text: str | None) -> tuple[float, float]:
-        """Probability that the text is toxic, and the cosine of its nearest example."""
-        vector = self.vector(terms(text or ""))
-        if vector is None:
-            return self.rest, 0.0
-        vote, nearest = self.vote(vector)
-        return float(np.interp(vote, *self.curve)), nearest
+        words = {w for t in texts for w in _WORD.findall(t.lower())}
+        self.number = {t: k for k, t in enumerate(sorted({t for w in words for t in beginnings(w)}))}
+        known, n, size = TermNumbers(self.number), len(texts), np.maximum(np.bincount(np.array(labels, np.int64), minlength=2), 1)
+        counted = [self.counts(t, known) for t in texts]
+        clean, toxic = (np.bincount(np.concatenate([np.zeros(0, np.int64), *[c[0] for c, y in zip(counted, labels) if y == k]]), minlength=len(self.number)) for k in (0, 1))
+        share = (clean + toxic) / size.sum()
+        error = np.sqrt(np.maximum(share * (1 - share), 1 / size.sum() ** 2) * (1 / size[0] + 1 / size[1]))
+        self.weight = np.log(1 + 1 / share) * np.maximum((toxic / size[1] - clean / size[0]) / error / CHANCE, 1) ** 2
+
+        topic = [at[(share[at] * (share[at] < 0.5)).argmax()] if len(at) else -1 for at, _ in counted]
+        order = sorted(range(n), key=lambda k: (labels[k], topic[k]))  # like examples share blocks
+        self.y = np.array(labels, float)[order]
+        self.mass = np.array(weight, float)[self.y.astype(int)]
+        self.rest = float(self.mass @ self.y / max(self.mass.sum(), 1e-9))
+        vectors = [self.vector(*counted[k]) for k in order]
+        at, weights = (np.concatenate([np.zeros(0, kind), *[v[k] for v in vectors]]) for k, kind in enumerate((np.int64, np.float32)))
+        places = np.repeat(np.arange(n), [len(v[0]) for v in vectors])
+
+        # Common terms stand in full blocks, the others as lists of postings.
+        common = (clean + toxic) * COMMON >= n
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.blocks = np.zeros((-(-n // BLOCK), int(common.sum()), BLOCK), np.float32)
+        full = common[at]
+        self.blocks[places[full] // BLOCK, self.column[at[full]], places[full] % BLOCK] = weights[full]
+        self.largest = self.blocks.max(axis=2)
+        by_term = np.flatnonzero(~full)[np.argsort(at[~full], kind="stable")]
+        self.places, self.weights = places[by_term].astype(np.int32), weights[by_term]
+        self.starts = np.searchsorted(at[by_term], np.arange(len(self.number) + 1))
+
+        votes = [v for k in range(0, n, TOGETHER) for v, _ in self.votes(vectors[k : k + TOGETHER], np.arange(k, min(k + TOGETHER, n)))]
+        # A text equal to a toxic example has a vote of about 1, which no example need have without itself.
+        self.curve = monotone(np.array(votes + [1.0]), np.append(self.y, 1), np.append(self.mass, weight[1])) if self.y.any() else (np.zeros(1), np.zeros(1))
+
+    def counts(self, text: str | None, known: TermNumbers) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's known terms, and how often each occurs."""
+        return np.unique(np.array([t for w in _WORD.findall((text or "").lower()) for t in known[w]], np.int64), return_counts=True)
+
+    def vector(self, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of terms, and their weights in a vector of length 1."""
+        weights = (1 + np.log(n)) * self.weight[at]
+        return at, (weights / max(np.sqrt(weights @ weights), 1e-9)).astype(np.float32)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of each vector's nearest examples, nearest first. ``own``: for each, an example not to count."""
+        rows, size = len(vectors), self.blocks.shape[0] * BLOCK
+        at, weights = (np.concatenate([v[k] for v in vectors]) for k in (0, 1))
+        row = np.repeat(np.arange(rows), [len(v[0]) for v in vectors])
+        lengths = self.starts[at + 1] - self.starts[at]
+        found = np.arange(lengths.sum()) + np.repeat(self.starts[at] - np.cumsum(lengths) + lengths, lengths)
+        cosines = np.bincount(np.repeat(row * size, lengths) + self.places[found], np.repeat(weights, lengths) * self.weights[found], rows * size)
+        cosines = cosines.astype(float).reshape(rows, size // BLOCK, BLOCK)
+        full = self.column[at] >= 0
+        common = np.zeros((rows, self.blocks.shape[1]), np.float32)
+        common[row[full], self.column[at[full]]] = weights[full]
+        bounds = cosines.max(axis=2) + common @ self.largest.T
+
+        def read(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                who = np.flatnonzero(wanted[:, block])
+                cosines[who, block] += common[who] @ self.blocks[block]
+            seen = np.where((done | wanted)[:, :, None], cosines, 0).reshape(rows, -1)
+            if own is not None:
+                seen[np.arange(rows), own] = 0
+            best = np.argpartition(-seen, min(NEIGHBOURS, size) - 1, axis=1)[:, :NEIGHBOURS]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(seen, best, 1), axis=1, kind="stable"), 1)
+            return best, np.take_along_axis(seen, best, 1)
+
+        done = np.zeros(bounds.shape, bool)
+        first = done.copy()
+        np.put_along_axis(first, np.argsort(-bounds, axis=1)[:, :FIRST], True, 1)
+        least = read(first)[1][:, -1:]
+        done = first
+        return read(~done & (bounds > least - 1e-5))
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray | None = None) -> list[tuple[float, float]]:
+        """For each vector, its nearest examples' vote, and the largest cosine."""
+        who, cosines = self.nearest(vectors, own)
+        votes = np.append(self.mass, np.zeros(-len(self.mass) % BLOCK))[who] * cosines / (1.001 - np.minimum(cosines, 1))
+        toxic = (votes * np.append(self.y, np.zeros(-len(self.y) % BLOCK))[who]).sum(axis=1)
+        return list(zip((toxic / np.maximum(votes.sum(axis=1), 1e-9)).tolist(), cosines[:, 0].tolist()))
+
+    def scores(self, texts: list[str | None]) -> list[tuple[float, float]]:
+        """For each text, the probability that it is toxic, and the cosine of its nearest example."""
+        known, found = TermNumbers(self.number), [(self.rest, 0.0)] * len(texts)
+        for k in range(0, len(texts), TOGETHER):
+            vectors = {k + j: self.vector(*self.counts(t, known)) for j, t in enumerate(texts[k : k + TOGETHER])}
+            vectors = {j: v for j, v in vectors.items() if len(v[0])}
+            for j, (vote, nearest) in zip(vectors, self.votes(list(vectors.values())) if vectors else []):
+                found[j] = float(np.interp(vote, *self.curve)), nearest
+        return found
 
 
 def monotone(x: np.ndarray, y: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rising step curve nearest to the points: neighbours out of order are pooled."""
     pools: list[list[float]] = []
-    for k in np.argsort(x, kind="stable"):
+    for k in np.lexsort((-y, x)):  # so that equal x share a pool
         pools.append([x[k] * mass[k], y[k] * mass[k], mass[k]])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             last = pools.pop()
@@ -148,7 +187,7 @@ def toxicity(text: Column, index: Index) -> Column:
     """(score, nearest) of a text: the probability, and the cosine of its nearest example."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [index.score(t.as_py()) for t in batch]
+            found = index.scores(batch.to_pylist())
             yield pa.StructArray.from_arrays([pa.array([x[k] for x in found], pa.float64()) for k in (0, 1)], ["score", "nearest"])
 
     return F.arrow_udf(run, "score double, nearest double")(text)
