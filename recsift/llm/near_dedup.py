@@ -13,9 +13,11 @@ Every candidate is confirmed on the full sets. Buckets can be large, so they
 are never expanded into pairs. First, each member is compared with the first
 of its bucket, and linked members are merged into components; that settles
 groups of copies, however large. In buckets that still hold several
-components, members are then compared with a few leaders drawn at random. A
-similar pair shares about twenty of the 81 buckets, each with leaders of its
-own, so it is missed only if it never meets one in any of them.
+components, members are then compared with leaders: all members of a small
+bucket, a few drawn at random from a large one. Large buckets that hold several
+components even then, such as pages of one template, are cut into parts, and
+every two parts are compared in full, so every pair that shares a key is
+compared or already in one component.
 
 Documents with equal sets count as one until the end. Words are what lies
 between ASCII white space; only A-Z are lower-cased. With fewer than four
@@ -47,8 +49,10 @@ COLLECTION, MINHASHES = 9, 3
 #: pair isn't worth a look at its full sets. At similarity 0.8, 22 differ on
 #: average, and more than 48 with a probability below 0.001.
 BITS, MOST_DIFFERENT = 4, 48
-#: Members drawn as leaders from a bucket that holds several components, about.
-LEADERS = 4
+#: Members drawn as leaders from a large bucket that holds several components, about, and the most members of a small one.
+LEADERS, SMALL = 4, 16
+#: Members in each part of a large bucket, about, and shingles counted at once when two parts are compared.
+PART, COUNTED = 256, 4096
 #: Least similarity of linked documents, in percent.
 SIMILARITY = 80
 
@@ -158,6 +162,32 @@ def similar(a: str, b: str) -> Column:
     return both * 100 >= (F.size(f"{a}_shingles") + F.size(f"{b}_shingles") - both) * SIMILARITY
 
 
+def _joined(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join all components with similar members in a block (set_id, component, shingles)."""
+    ids, component = block["set_id"].combine_chunks(), block["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    sets = block["shingles"].combine_chunks()
+    size = np.diff(sets.offsets.to_numpy())
+    row = np.repeat(np.arange(len(ids)), size)
+    _, shingle, held = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = held[shingle] > 1
+    row, shingle = row[shared], (np.cumsum(held > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    row, shingle = row[order], shingle[order]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COUNTED):
+        here = slice(*np.searchsorted(shingle, (start, start + COUNTED)))
+        has = np.zeros((len(ids), COUNTED), np.float32)
+        has[row[here], shingle[here] - start] = 1
+        both += has @ has.T
+    both = both.astype(np.int64)
+    linked = (both * 100 >= (size[:, None] + size - both) * SIMILARITY) | (component[:, None] == component)
+    least, before = np.arange(len(ids)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(linked, least, len(ids)).min(axis=1)
+    new = np.flatnonzero(component != component[least])
+    return pa.table({"a": ids.take(pa.array(least[new])), "b": ids.take(pa.array(new))})
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
     sketches = saved(docs.select("doc_id", sketch(whole_text()).alias("s")).select("doc_id", "s.*"))
@@ -179,17 +209,32 @@ def near_groups(docs: DataFrame) -> DataFrame:
     pairs = members.filter("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     components = connected_components(links(pairs.join(side("a"), "a").join(side("b"), "b").filter(promising("a", "b")).select("a", "b")))
 
-    # Then with leaders drawn from the buckets that still hold several components.
-    placed = members.join(components, members["set_id"] == components["node"], "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
-    buckets = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")).filter("low < high")
-    placed = saved(placed.join(buckets.select("key", "size"), "key"))
-    drawn = placed.filter(F.pmod(F.xxhash64("set_id", "key"), F.lit(1 << 20)) * F.col("size") < LEADERS << 20)
+    def unsettled(members: DataFrame) -> DataFrame:
+        """Members of buckets that still hold several components; of buckets with the same members, one."""
+        placed = members.select("key", "set_id").join(components, members["set_id"] == components["node"], "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+        buckets = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
+        buckets = buckets.filter("low < high").groupBy("low", "high", "size", "who").agg(F.min("key").alias("key"))
+        return saved(placed.join(buckets.select("key", "size"), "key"))
+
+    # Then with leaders of the buckets that still hold several components.
+    placed = unsettled(members)
+    drawn = placed.filter((F.col("size") <= SMALL) | (F.pmod(F.xxhash64("set_id", "key"), F.lit(1 << 20)) * F.col("size") < LEADERS << 20))
     facing = drawn.select("key", F.col("set_id").alias("b"), F.col("component").alias("b_component")).join(side("b"), "b")
     pairs = placed.withColumnRenamed("set_id", "a").join(side("a"), "a").join(facing, "key").filter((F.col("component") != F.col("b_component")) & promising("a", "b"))
     more = links(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not more.isEmpty():
         components = connected_components(more.union(components.toDF("a", "b")))
 
+    # Last, all parts of large buckets with each other.
+    placed = unsettled(placed.filter(F.col("size") > SMALL))
+    parts = F.ceil(F.col("size") / PART)
+    faced = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    blocks = faced.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_id", "component").join(sets, "set_id")
+    kind = sets.schema["set_id"].dataType.simpleString()
+    more = saved(blocks.groupBy("key", "low", "high").applyInArrow(_joined, f"a {kind}, b {kind}"))
+    if not more.isEmpty():
+        components = connected_components(more.union(components.toDF("a", "b")))
+
     # Equal sets belong together; between different ones the links decide.
     own = filled.groupBy("content").agg(F.min("doc_id").alias("set_id"))
     own = own.join(components, own["set_id"] == components["node"], "left").select("content", F.coalesce("component", "set_id").alias("set_id"))
