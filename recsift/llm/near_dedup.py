@@ -1,6 +1,7 @@
 """Near-duplicate groups by tensored minhash banding.
 
-A document is its set of distinct 4-word shingles, and two documents are
+A document is its set of distinct shingles, runs of four words unless asked
+otherwise, and two documents are
 linked when their sets' Jaccard similarity is at least 0.8. To find pairs
 without comparing all, documents with equal keys meet in a bucket. Keys made
 of more minhashes keep chance meetings rare, but then many keys are needed to
@@ -20,8 +21,8 @@ every two parts are compared in full, so every pair that shares a key is
 compared or already in one component.
 
 Documents with equal sets count as one until the end. Words are what lies
-between ASCII white space; only A-Z are lower-cased. With fewer than four
-words the whole sequence is the one shingle. Null, empty and blank texts have
+between ASCII white space; only A-Z are lower-cased. With fewer words than a
+shingle has, the whole sequence is the one shingle. Null, empty and blank texts have
 no shingles and are linked with nothing. Rows that repeat a doc_id share its
 group; rows without one have none. Extra columns are ignored.
 """
@@ -42,7 +43,8 @@ from .common import documents, saved, whole_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHINGLE = 4
+#: Words in a shingle, if not said otherwise, and at most.
+SHINGLE, LONGEST = 4, 16
 #: Short hashes in each of the two collections, and minhashes in each of them.
 COLLECTION, MINHASHES = 9, 3
 #: Bits kept of each minhash, and how many of all kept bits may differ before a
@@ -57,7 +59,7 @@ PART, COUNTED = 256, 4096
 SIMILARITY = 80
 
 _RANDOM = np.random.default_rng(7)
-_WORD_FACTORS = _RANDOM.integers(1, 2**63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
+_WORD_FACTORS = _RANDOM.integers(1, 2**63, LONGEST, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = _RANDOM.integers(1, 2**63, 2 * COLLECTION * MINHASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -76,24 +78,24 @@ class WordHashes(dict):
         return found
 
 
-def shingle_hashes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
+def shingle_hashes(text: str | None, known: dict[bytes, int], length: int = SHINGLE) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit hashes."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(words) < SHINGLE:
+    if len(words) < length:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words), 1)], np.uint64)
     hashes = np.array([known[w] for w in words], np.uint64)
-    n = len(hashes) - SHINGLE + 1
-    return np.unique(mixed(sum(mixed(hashes[k : k + n]) * f for k, f in enumerate(_WORD_FACTORS))))
+    n = len(hashes) - length + 1
+    return np.unique(mixed(sum(mixed(hashes[k : k + n]) * f for k, f in enumerate(_WORD_FACTORS[:length]))))
 
 
-def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _sketch(batches: Iterator[pa.Array], length: int) -> Iterator[pa.Array]:
     for batch in batches:
         sizes, contents, known = [], [], WordHashes()
         least = np.zeros((len(batch), len(_FACTORS)), np.uint64)
         for row, text in enumerate(batch):
-            shingles = shingle_hashes(text.as_py(), known)
+            shingles = shingle_hashes(text.as_py(), known, length)
             sizes.append(len(shingles))
             contents.append(xxhash.xxh128_digest(shingles.tobytes()))
             if len(shingles):
@@ -106,21 +108,27 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), *arrays], ["n_shingles", "content", "halves", "bits"])
 
 
-def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _sets(batches: Iterator[pa.Array], length: int) -> Iterator[pa.Array]:
     for batch in batches:
         known = WordHashes()
-        found = [shingle_hashes(t.as_py(), known).astype(np.int64) for t in batch]
+        found = [shingle_hashes(t.as_py(), known, length).astype(np.int64) for t in batch]
         ends = np.cumsum([0] + [len(s) for s in found], dtype=np.int32)
         yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
 
 
-def sketch(text: Column) -> Column:
+def sketch(text: Column, length: int = SHINGLE) -> Column:
     """Size, digest, short hashes and compared bits of a text's shingle set."""
-    return F.arrow_udf(_sketch, "n_shingles bigint, content binary, halves array<bigint>, bits array<bigint>")(text)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _sketch(batches, length)
 
+    return F.arrow_udf(run, "n_shingles bigint, content binary, halves array<bigint>, bits array<bigint>")(text)
 
-def shingle_set(text: Column) -> Column:
-    return F.arrow_udf(_sets, "array<bigint>")(text)
+
+def shingle_set(text: Column, length: int = SHINGLE) -> Column:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _sets(batches, length)
+
+    return F.arrow_udf(run, "array<bigint>")(text)
 
 
 def table_keys(halves: Column) -> Column:
@@ -188,9 +196,9 @@ def _joined(block: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(least[new])), "b": ids.take(pa.array(new))})
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
-    sketches = saved(docs.select("doc_id", sketch(whole_text()).alias("s")).select("doc_id", "s.*"))
+def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text), by shingles of ``length`` words."""
+    sketches = saved(docs.select("doc_id", sketch(whole_text(), length).alias("s")).select("doc_id", "s.*"))
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
     one = filled.groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "halves")).alias("s"))
     distinct = one.select(F.col("s.doc_id").alias("set_id"), F.col("s.n_shingles").alias("n"), "s.bits", "s.halves")
@@ -199,7 +207,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     firsts = members.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
     members = saved(members.join(firsts, "key").select("key", "set_id", "first"))
     wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("set_id"), shingle_set(whole_text()).alias("shingles")))
+    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("set_id"), shingle_set(whole_text(), length).alias("shingles")))
     shingles = lambda x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_shingles"))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -247,7 +255,7 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_groups(documents(spark, tables_dir)).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """``docs`` without those that have a near duplicate with a smaller id."""
-    others = near_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    others = near_groups(docs, length).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
