@@ -93,12 +93,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     groups = min(MOST_GROUPS, n // TOGETHER + 1)
     ends = docs.agg(F.percentile_approx("doc_id", [(k + 1) / groups for k in range(groups)], F.lit(10 * groups))).first()[0] or []
     ends = sorted({*ends, *([last] if last is not None else [])})
-    bounds = F.lit(ends) if ends else F.array().cast("array<bigint>")
+    bounds = F.from_json(F.lit(str(ends)), "array<bigint>")
     # the number of ends below the id, by halving
-    steps = [1 << k for k in reversed(range(max(1, len(ends)).bit_length()))]
-    below = F.lit(0)
-    for step in steps:
-        below = F.when((below + step <= len(ends)) & (F.get(bounds, below + step - 1) < F.col("doc_id")), below + step).otherwise(below)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, len(ends)).bit_length()))])
+    reaches = lambda end: (end <= len(ends)) & (F.get(bounds, end - 1) < F.col("doc_id"))
+    below = F.aggregate(steps, F.lit(0), lambda found, step: F.when(reaches(found + step), found + step).otherwise(found))
     own = docs.withColumn("_group", F.when(F.col("doc_id").isNull(), 0).otherwise(below))
     at_end = F.col("doc_id") == F.get(bounds, F.col("_group"))
     places = F.when(at_end, F.array(F.struct(F.col("_group").alias("g"), F.lit(False).alias("guest")), F.struct(((F.col("_group") + 1) % max(1, len(ends))).alias("g"), F.lit(True).alias("guest"))))
