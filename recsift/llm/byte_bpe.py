@@ -42,6 +42,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A tree's leaf where no pair of the vocabulary starts. Leaves hold rank << PLACE | position.
 PLACE = 40
 NONE = 1 << 62
+#: Characters of the texts encoded together, about, and rows decoded together.
+TOGETHER, DECODED = 1 << 19, 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,15 +111,15 @@ class Merger:
     """Merges many short pieces at once, each with a segment tree of its own."""
 
     #: Longer pieces are merged one by one. Trees are built for this many leaves at a time.
-    LONG, LEAVES = 64, 1 << 20
+    LONG, LEAVES = 64, 1 << 17
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         # every way to put a token together from two others
-        pairs = {ranks[t[:k]] << 32 | ranks[t[k:]]: rank for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        order = np.argsort(keys := np.fromiter(pairs, np.int64, len(pairs)))
-        self.keys, self.merged = np.append(keys[order], NONE), np.append(np.fromiter(pairs.values(), np.int64, len(pairs))[order], NONE)
+        pairs = np.fromiter(((ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks), "i8,i8")
+        pairs.sort(order="f0")
+        self.keys, self.merged = np.append(pairs["f0"], NONE), np.append(pairs["f1"], NONE)
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         """Each piece's ids as 32-bit integers."""
@@ -186,7 +188,7 @@ class Encoder:
     """Splits texts into pieces and looks these up; one per task."""
 
     #: Pieces remembered at most, so that a task's memory stays bounded.
-    REMEMBERED = 400_000
+    REMEMBERED = 200_000
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.merger, self.split, self.known = Merger(ranks), regex.compile(PATTERN).findall, {}
@@ -208,9 +210,10 @@ def encode(text: Column, spark: SparkSession, path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            found = [ids for part in slices([t or "" for t in batch.to_pylist()]) for ids in encoder.encode(part)]
-            ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            for part in slices((t.as_py() or "" for t in batch), TOGETHER):
+                found = encoder.encode(part)
+                ends = np.cumsum([0] + [len(ids) // 4 for ids in found], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -222,13 +225,13 @@ def decode(ids: Column, spark: SparkSession, path: str) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array([*shared.value, b""], pa.binary())
-        for batch in batches:
-            flat = np.append(batch.flatten().fill_null(-1).to_numpy(), -1)  # never empty
-            parts = tokens.take(pa.array(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1)))
+        for rows in (batch.slice(k, DECODED) for batch in batches for k in range(0, len(batch), DECODED)):
+            flat = np.append(rows.flatten().fill_null(-1).to_numpy(), np.int32(-1))  # never empty
+            parts = tokens.take(pa.array(np.where((flat >= 0) & (flat < len(tokens)), flat, np.int32(len(tokens) - 1))))
             # the parts lie one after the other already: only the ends of rows are needed
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
+            lengths = rows.value_lengths().fill_null(0).to_numpy()
             ends = np.frombuffer(parts.buffers()[1], np.int32)[np.concatenate([[0], np.cumsum(lengths)])]
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends.tobytes()), parts.buffers()[2]])
+            yield pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), parts.buffers()[2]])
 
     return F.arrow_udf(run, "binary")(ids)
 

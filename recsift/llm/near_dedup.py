@@ -14,11 +14,13 @@ Every candidate is confirmed on the full sets. Buckets can be large, so they
 are never expanded into pairs. First, each member is compared with the first
 of its bucket, and linked members are merged into components; that settles
 groups of copies, however large. In buckets that still hold several
-components, members are then compared with leaders: all members of a small
-bucket, a few drawn at random from a large one. Large buckets that hold several
-components even then, such as pages of one template, are cut into parts, and
-every two parts are compared in full, so every pair that shares a key is
-compared or already in one component.
+components, all pairs of members are compared if the bucket is small. A large
+one mostly holds different texts with a long passage in common. Similar sets
+must also share one of their rarest shingles, which such a passage hasn't, so
+the members of large buckets meet again in buckets of those. Buckets that are
+large even then, such as pages of one template, are cut into parts, and every
+two parts are compared in full. So every pair that shares a key is compared or
+already in one component.
 
 Documents with equal sets count as one until the end. Words are what lies
 between ASCII white space; only A-Z are lower-cased. With fewer words than a
@@ -51,8 +53,8 @@ COLLECTION, MINHASHES = 9, 3
 #: pair isn't worth a look at its full sets. At similarity 0.8, 22 differ on
 #: average, and more than 48 with a probability below 0.001.
 BITS, MOST_DIFFERENT = 4, 48
-#: Members drawn as leaders from a large bucket that holds several components, about, and the most members of a small one.
-LEADERS, SMALL = 4, 16
+#: Most members of a small bucket.
+SMALL = 16
 #: Members in each part of a large bucket, about, and shingles counted at once when two parts are compared.
 PART, COUNTED = 256, 4096
 #: Least similarity of linked documents, in percent.
@@ -196,6 +198,19 @@ def _joined(block: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(least[new])), "b": ids.take(pa.array(new))})
 
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """(key, set_id): the shingles by which sets (set_id, shingles) can find all similar ones.
+
+    Two similar sets share at least ``SIMILARITY`` percent of either. Leave
+    out one shingle less than that of each, the most frequent first, and they still share one.
+    """
+    rows = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    held = rows.groupBy("key").agg(F.count(F.lit(1)).alias("held"))
+    ordered = rows.join(held, "key").groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("held", "key"))).alias("keys"))
+    needed = F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100).cast("int") + 1
+    return ordered.select(F.explode(F.slice("keys", F.lit(1), needed)).alias("k"), "set_id").filter("k.held > 1").select("k.key", "set_id")
+
+
 def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text), by shingles of ``length`` words."""
     sketches = saved(docs.select("doc_id", sketch(whole_text(), length).alias("s")).select("doc_id", "s.*"))
@@ -224,24 +239,31 @@ def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
         buckets = buckets.filter("low < high").groupBy("low", "high", "size", "who").agg(F.min("key").alias("key"))
         return saved(placed.join(buckets.select("key", "size"), "key"))
 
-    # Then with leaders of the buckets that still hold several components.
+    def joined(more: DataFrame) -> DataFrame:
+        return components if more.isEmpty() else connected_components(more.union(components.toDF("a", "b")))
+
+    def in_pairs(placed: DataFrame) -> DataFrame:
+        """Links between the components of small buckets."""
+        facing = placed.select("key", F.col("set_id").alias("b"), F.col("component").alias("b_component"))
+        pairs = placed.withColumnRenamed("set_id", "a").join(facing, "key").filter("a < b and component <> b_component").select("a", "b").distinct()
+        return links(pairs.join(side("a"), "a").join(side("b"), "b").filter(promising("a", "b")).select("a", "b"))
+
+    # Then, in buckets that still hold several components, all pairs of the small ones.
     placed = unsettled(members)
-    drawn = placed.filter((F.col("size") <= SMALL) | (F.pmod(F.xxhash64("set_id", "key"), F.lit(1 << 20)) * F.col("size") < LEADERS << 20))
-    facing = drawn.select("key", F.col("set_id").alias("b"), F.col("component").alias("b_component")).join(side("b"), "b")
-    pairs = placed.withColumnRenamed("set_id", "a").join(side("a"), "a").join(facing, "key").filter((F.col("component") != F.col("b_component")) & promising("a", "b"))
-    more = links(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if not more.isEmpty():
-        components = connected_components(more.union(components.toDF("a", "b")))
-
-    # Last, all parts of large buckets with each other.
+    components = joined(in_pairs(placed.filter(F.col("size") <= SMALL)))
+
+    # Members of large ones meet again in buckets of their rarest shingles.
+    placed = unsettled(rarest_shingles(placed.filter(F.col("size") > SMALL).select("set_id").distinct().join(sets, "set_id")))
+    components = joined(in_pairs(placed.filter(F.col("size") <= SMALL)))
+
+    # Last, all parts of those that are large even then with each other.
     placed = unsettled(placed.filter(F.col("size") > SMALL))
     parts = F.ceil(F.col("size") / PART)
     faced = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     blocks = faced.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_id", "component").join(sets, "set_id")
     kind = sets.schema["set_id"].dataType.simpleString()
     more = saved(blocks.groupBy("key", "low", "high").applyInArrow(_joined, f"a {kind}, b {kind}"))
-    if not more.isEmpty():
-        components = connected_components(more.union(components.toDF("a", "b")))
+    components = joined(more)
 
     # Equal sets belong together; between different ones the links decide.
     own = filled.groupBy("content").agg(F.min("doc_id").alias("set_id"))
