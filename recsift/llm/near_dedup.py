@@ -55,8 +55,8 @@ COLLECTION, MINHASHES = 9, 3
 BITS, MOST_DIFFERENT = 4, 48
 #: Most members of a small bucket.
 SMALL = 16
-#: Members in each part of a large bucket, about, and shingles counted at once when two parts are compared.
-PART, COUNTED = 256, 4096
+#: Members in each part of a large bucket and shingles of all of them, at most, about; shingles counted at once when two parts are compared.
+PART, PART_SHINGLES, COUNTED = 1024, 1 << 19, 4096
 #: Least similarity of linked documents, in percent.
 SIMILARITY = 80
 
@@ -239,9 +239,6 @@ def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
         buckets = buckets.filter("low < high").groupBy("low", "high", "size", "who").agg(F.min("key").alias("key"))
         return saved(placed.join(buckets.select("key", "size"), "key"))
 
-    def joined(more: DataFrame) -> DataFrame:
-        return components if more.isEmpty() else connected_components(more.union(components.toDF("a", "b")))
-
     def in_pairs(placed: DataFrame) -> DataFrame:
         """Links between the components of small buckets."""
         facing = placed.select("key", F.col("set_id").alias("b"), F.col("component").alias("b_component"))
@@ -250,20 +247,21 @@ def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
 
     # Then, in buckets that still hold several components, all pairs of the small ones.
     placed = unsettled(members)
-    components = joined(in_pairs(placed.filter(F.col("size") <= SMALL)))
+    more = in_pairs(placed.filter(F.col("size") <= SMALL))
 
     # Members of large ones meet again in buckets of their rarest shingles.
     placed = unsettled(rarest_shingles(placed.filter(F.col("size") > SMALL).select("set_id").distinct().join(sets, "set_id")))
-    components = joined(in_pairs(placed.filter(F.col("size") <= SMALL)))
+    more = more.union(in_pairs(placed.filter(F.col("size") <= SMALL)))
 
     # Last, all parts of those that are large even then with each other.
-    placed = unsettled(placed.filter(F.col("size") > SMALL))
-    parts = F.ceil(F.col("size") / PART)
+    placed = placed.filter(F.col("size") > SMALL)
+    lengths = placed.join(distinct.select("set_id", "n"), "set_id").groupBy("key").agg(F.sum("n").alias("length"))
+    placed, parts = placed.join(lengths, "key"), F.ceil(F.greatest(F.col("size") / PART, F.col("length") / PART_SHINGLES))
     faced = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     blocks = faced.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_id", "component").join(sets, "set_id")
     kind = sets.schema["set_id"].dataType.simpleString()
-    more = saved(blocks.groupBy("key", "low", "high").applyInArrow(_joined, f"a {kind}, b {kind}"))
-    components = joined(more)
+    more = more.union(blocks.groupBy("key", "low", "high").applyInArrow(_joined, f"a {kind}, b {kind}"))
+    components = connected_components(more.union(components.toDF("a", "b")))
 
     # Equal sets belong together; between different ones the links decide.
     own = filled.groupBy("content").agg(F.min("doc_id").alias("set_id"))
