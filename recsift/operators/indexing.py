@@ -96,10 +96,10 @@ def index_shape(index_records: DataFrame, vocabulary: DataFrame, postings: DataF
 def top_terms(postings: DataFrame, n: int) -> DataFrame:
     """``(rank, term, total_weight)``: the ``n`` terms with the largest summed weight.
 
-    Terms whose sums agree to 9 decimal places count as tied (summation
+    Terms whose sums agree to 6 decimal places count as tied (summation
     order moves the last bits) and are ordered by term.
     """
     totals = postings.groupBy("term").agg(F.sum("weight").alias("total_weight"))
-    order = [F.desc(F.round("total_weight", 9)), F.asc("term")]
+    order = [F.desc(F.round("total_weight", 6)), F.asc("term")]
     top = totals.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "total_weight")

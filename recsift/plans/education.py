@@ -19,6 +19,7 @@ from ..operators import charts, profile
 from ..operators.indexing import build_index, index_shape, materialize, top_terms
 from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_scores, rank_hits, term_query_vectors
 from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw_text
+from ..operators.related import most_similar
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
 from ..operators.search import all_row_scores, attach_fields, top_k_search
 from ..operators.splits import exact_split, with_stratum_size
@@ -212,7 +213,11 @@ def cosine_scores_all_rows(spark: SparkSession, tables_dir: str, query: str = DE
 
 # ------------------------------------------------------------------ served index
 
-RECORD_FIELDS = ("record_id", "policy_id", "title", "sector", "region", "year", "status", "summary", "text_for_nlp")
+#: What a search hit can show of a policy, as the export has it.
+HIT_FIELDS = (
+    "policy_id", "title", "sector", "region", "year", "target_group", "status", "funding_million_usd", "impact_score", "stakeholders", "summary", "goals",
+)
+RECORD_FIELDS = (KEY, *HIT_FIELDS, "full_text", "text_for_nlp")
 
 
 def build_education_index(spark: SparkSession, tables_dir: str, max_terms: int = 5000):
@@ -234,10 +239,16 @@ def education_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_kernel_fallback_index(spark: SparkSession, tables_dir: str, max_terms: int = 25000):
-    recs = policy_fallback_text(raw_policies(spark, tables_dir)).select(KEY, "policy_id", "title", "sector", "year", "summary", "text")
+    recs = policy_fallback_text(raw_policies(spark, tables_dir)).select(KEY, *HIT_FIELDS, "full_text", "text")
     return build_index(recs, KEY, "text", max_terms=max_terms)
 
 
+def kernel_fallback_index(spark: SparkSession, tables_dir: str):
+    """The saved text index that answers kernel requests when there is no narrow one."""
+    root = saved_folder(spark, tables_dir, "education_fallback_index")
+    return load_or_build(spark, root, KEY, lambda: build_kernel_fallback_index(spark, tables_dir), "education_fallback")
+
+
 def education_kernel_fallback_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_kernel_fallback_index(spark, tables_dir).postings
 
@@ -323,6 +334,30 @@ def education_kernel_search_batch(spark: SparkSession, tables_dir: str) -> DataF
     return answer_education_kernel(reqs, terms, vectors, raw_policies(spark, tables_dir))
 
 
+def answer_education_fallback(index, requests: DataFrame) -> DataFrame:
+    """Hits of kernel requests by cosine over a text index. Sector, year and
+    summary are those of the earliest record with the hit's policy id."""
+    hits = top_k_search(index.records, index.postings, index.vocabulary, requests, KEY, MAX_K["education_kernel"])
+    hits = attach_fields(hits, index.records, KEY, ["policy_id", "title"])
+    first = first_record_per_key(index.records, "policy_id", KEY, ["sector", "year", "summary"]).drop(KEY)
+    return hits.join(first, "policy_id", "left").select(
+        "request_id", "rank", KEY, "policy_id", F.col("similarity").alias("score"), F.lit("cosine").alias("metric"), "title", "sector", "year", "summary",
+    )
+
+
+def education_fallback_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education kernel requests answered from the text index, for when no narrow index is usable."""
+    return answer_education_fallback(kernel_fallback_index(spark, tables_dir), accepted(validated_requests(spark, tables_dir), "education_kernel"))
+
+
+def related_policies(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most similar other records of every policy record, with all fields a hit can show."""
+    index = kernel_fallback_index(spark, tables_dir)
+    related = most_similar(index.records, index.postings, index.vocabulary, KEY, k)
+    shown = index.records.select(F.col(KEY).alias(f"related_{KEY}"), *HIT_FIELDS)
+    return related.join(shown, f"related_{KEY}").select(KEY, "rank", f"related_{KEY}", "similarity", *HIT_FIELDS)
+
+
 def dense_vector_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = kernel_hits(spark, tables_dir, "cosine")
     meta = raw_policies(spark, tables_dir).select(KEY, "title", "summary")

@@ -146,13 +146,13 @@ SELECT (SELECT n FROM n)::BIGINT AS n_rows, (SELECT count(*) FROM vocab)::BIGINT
        THEN 100.0 * (SELECT count(*) FROM post) / ((SELECT n FROM n) * (SELECT count(*) FROM vocab)) END AS density_pct
 """
 INDEX_TOP_TERMS_SQL = f"""WITH {index_ctes(_CLEAN_DOCS, 5000)}
-SELECT CAST(row_number() OVER (ORDER BY round(total_weight, 9) DESC, term) AS INTEGER) AS rank, term, total_weight FROM (
-  SELECT term, sum(weight) AS total_weight FROM post GROUP BY term ORDER BY round(total_weight, 9) DESC, term LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY round(total_weight, 6) DESC, term) AS INTEGER) AS rank, term, total_weight FROM (
+  SELECT term, sum(weight) AS total_weight FROM post GROUP BY term ORDER BY round(total_weight, 6) DESC, term LIMIT 20)
 """
 TERM_CLOUD_WEIGHTS_SQL = f"""WITH {index_ctes(_CLEAN_DOCS, 5000)}
-SELECT CAST(row_number() OVER (ORDER BY round(total_weight, 9) DESC, term) AS INTEGER) AS rank, term,
+SELECT CAST(row_number() OVER (ORDER BY round(total_weight, 6) DESC, term) AS INTEGER) AS rank, term,
   total_weight / max(total_weight) OVER () AS relative FROM (
-  SELECT term, sum(weight) AS total_weight FROM post GROUP BY term ORDER BY round(total_weight, 9) DESC, term LIMIT 200)
+  SELECT term, sum(weight) AS total_weight FROM post GROUP BY term ORDER BY round(total_weight, 6) DESC, term LIMIT 200)
 """
 COSINE_SCORES_ALL_ROWS_SQL = f"""WITH {index_ctes(_CLEAN_DOCS, 5000)},
 qt AS (SELECT {TOKENS.format("'policy to support rural education with free materials'")} AS t),
