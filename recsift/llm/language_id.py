@@ -12,13 +12,13 @@ A text that is null or has no letter is ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def largest(values: np.ndarray) -> np.ndarray:
 def predict(texts: list[str], network: Network, pairs: list[list[np.ndarray]]) -> list[tuple[str, float]]:
     """Language and probability of each text, from all of its windows."""
     found = [(UNKNOWN, 0.0)] * len(texts)
-    lettered = [k for k, t in enumerate(texts) if re.search(r"[^\W\d_]", t)]
+    lettered = [k for k, t in enumerate(texts) if regex.search(r"\p{L}", t)]
     if not lettered or not network.languages:
         return found
     rows = [windows(texts[k].encode()) for k in lettered]
