@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ..functions.text import tokens
 from ..functions.values import parse_number, round_half_even
 from ..operators import charts, profile
+from ..operators.filters import UNFILTERED, filter_records, present, with_filter_combination
 from ..operators.prepare import distinct_by_key
 from ..operators.requests import EDUCATION_FILTERS, HEALTHCARE_FILTERS, MAX_K
-from ..operators.search import UNFILTERED, passing_records, pattern_or_null, present, with_filter_combination
 from ..operators.tfidf import fit_vocabulary, term_counts
 from ..sources.tables import read_table
 from . import education, financial, healthcare
@@ -168,10 +168,7 @@ def search_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
 def _filtered_counts(records: DataFrame, key: str, reqs: DataFrame, filters) -> DataFrame:
     filters = present(filters, records)
     combos_req = with_filter_combination(reqs, filters)
-    fields = [pattern_or_null(F.col(f.request_col)).alias(f"f{i}") for i, f in enumerate(filters)]
-    combos = combos_req.select("combo", *fields).distinct()
-    passing = passing_records(records, key, combos, filters)
-    per_combo = passing.groupBy("combo").agg(F.count(F.lit(1)).alias("n"))
+    per_combo = filter_records(records, key, combos_req, filters).counts()
     total = records.agg(F.count(F.lit(1)).alias("n_all"))
     n_all = total.first()["n_all"]
     out = combos_req.select("request_id", "combo").join(per_combo, "combo", "left")
