@@ -1,13 +1,14 @@
 """Find secrets with one automaton for all rules.
 
-Each rule has a *trigger*: a regular expression that every finding of the
-rule satisfies. All triggers are compiled together into one deterministic
-automaton (subset construction, then minimisation) whose transitions are a
-plain array. One pass over a text's bytes tells which rules can have a
-finding in it; only those rules are then matched exactly, on that text.
+Each rule has a *trigger*: a regular expression that matches where a finding
+of the rule starts, and nowhere else. All triggers are compiled together, read
+backwards, into one deterministic automaton (subset construction, then
+minimisation) whose transitions are a plain array. One pass over a text's
+bytes, from its end to its start, gives the places where findings of any rule
+start. From there each is read to its end; nothing else is looked at again.
 
 The pass runs over thousands of stretches of a batch at once. Stretches are
-cut behind bytes that return the automaton to its start from any state, so
+cut at bytes that return the automaton to its start from any state, so
 no match is cut.
 
 Null and empty texts have no findings. Offsets are in characters, the end
@@ -52,7 +53,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{24}", "[0-9a-f]+", least=24),
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", "gh[opsur]_[A-Za-z0-9]", "gh[opsur]_[A-Za-z0-9]+", least=40),
-    Rule("web_token", "eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -70,8 +71,8 @@ class _Nfa:
         return len(self.steps) - 1
 
     def add(self, parsed, start: int, fold: bool) -> int:
-        """Append what ``parsed`` matches behind ``start``; the state in which it ends."""
-        for op, arg in parsed:
+        """Append what ``parsed`` matches, read backwards, behind ``start``; the state in which it ends."""
+        for op, arg in parsed[::-1]:
             if op in (sre.LITERAL, sre.IN, sre.ANY):
                 start = self._read(start, self._bytes(op, arg, fold))
             elif op is sre.SUBPATTERN:
@@ -180,9 +181,8 @@ def compile_rules(rules=RULES) -> Automaton:
 STRETCH, SLAB = 1024, 1 << 22
 
 
-def firing_rules(texts: list[bytes], dfa: Automaton) -> np.ndarray:
-    """For each text, the bits of the rules whose trigger matches somewhere in it."""
-    out = np.zeros(len(texts), np.int64)
+def finding_starts(texts: list[bytes], dfa: Automaton) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text with findings: its number, the bytes where they start, rising, and the bits of their rules."""
     gap = bytes([int(np.flatnonzero(dfa.resets)[0])])
     first = 0
     while first < len(texts):
@@ -190,30 +190,50 @@ def firing_rules(texts: list[bytes], dfa: Automaton) -> np.ndarray:
         while last < len(texts) and (size < SLAB or last == first):
             size += len(texts[last]) + 1
             last += 1
-        data = np.frombuffer(gap.join(texts[first:last]) + gap, np.uint8)
-        begins = np.cumsum([0] + [len(t) + 1 for t in texts[first:last - 1]])
+        data = np.frombuffer(gap.join(texts[first:last]) + gap, np.uint8)[::-1]
         cuts = np.flatnonzero(dfa.resets[data]) + 1
-        starts = np.unique(np.concatenate([[0], cuts[np.searchsorted(cuts, np.arange(STRETCH, len(data), STRETCH))]]))
+        wanted = np.searchsorted(cuts, np.arange(STRETCH, len(data), STRETCH))
+        starts = np.unique(np.concatenate([[0], cuts[wanted[wanted < len(cuts)]]]))
         starts = starts[starts < len(data)]
         lengths = np.diff(np.append(starts, len(data)))
         by_length = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[by_length], lengths[by_length]
         left = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # stretches longer than t
         codes, state = dfa.classes[data], np.zeros(len(starts), np.int32)
+        places, rules = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for t, n in enumerate(left):
             state = dfa.table[state[:n] * dfa.width + codes[starts[:n] + t]]
             bits = dfa.fires[state]
             if bits.any():
                 hit = np.flatnonzero(bits)
-                np.bitwise_or.at(out, first + np.searchsorted(begins, starts[hit] + t, side="right") - 1, bits[hit])
+                places.append(len(data) - 1 - (starts[hit] + t))
+                rules.append(bits[hit])
+        place, bits = np.concatenate(places), np.concatenate(rules)
+        order = np.argsort(place)
+        place, bits = place[order], bits[order]
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts[first:last]])
+        bounds = np.searchsorted(place, begins)
+        for n in np.flatnonzero(np.diff(bounds)):
+            here = slice(bounds[n], bounds[n + 1])
+            yield first + int(n), place[here] - begins[n], bits[here]
         first = last
-    return out
 
 
-def findings(text: str, rules) -> list[dict]:
+def findings(text: bytes, starts: np.ndarray, bits: np.ndarray, rules) -> list[dict]:
     """Leftmost non-overlapping findings of each rule, those too short dropped; by start, then rule."""
-    found = [(m.start(), k, m.end(), rule.kind) for k, rule in rules for m in re.finditer(rule.pattern, text, rule.flags) if len(m[rule.group]) >= rule.least]
-    return [{"kind": kind, "start": start, "end": end} for start, _, end, kind in sorted(found)]
+    found = []
+    for k, rule in enumerate(rules):
+        pattern, end = re.compile(rule.pattern.encode(), rule.flags), 0
+        for start in starts[bits >> k & 1 == 1].tolist():
+            if start >= end:
+                match = pattern.match(text, start)
+                end = match.end()
+                if len(match[rule.group]) >= rule.least:
+                    found.append((start, k, end))
+    if found and not text.isascii():  # from bytes to characters
+        before = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
+        found = [(int(before[start]), k, int(before[end])) for start, k, end in found]
+    return [{"kind": rules[k].kind, "start": start, "end": end} for start, k, end in sorted(found)]
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -225,9 +245,11 @@ def secrets(text: Column, rules=RULES) -> Column:
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.to_pylist()
-            fired = firing_rules([(t or "").encode() for t in texts], dfa)
-            yield pa.array([findings(t, [(k, r) for k, r in enumerate(rules) if bits >> k & 1]) if bits else [] for t, bits in zip(texts, fired.tolist())], SPANS)
+            texts = [t or b"" for t in batch.cast(pa.binary()).to_pylist()]
+            found = [[] for _ in texts]
+            for n, starts, bits in finding_starts(texts, dfa):
+                found[n] = findings(texts[n], starts, bits, rules)
+            yield pa.array(found, SPANS)
 
     return F.arrow_udf(scan, "array<struct<kind:string,start:bigint,end:bigint>>")(text)
 
