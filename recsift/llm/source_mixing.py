@@ -86,8 +86,9 @@ def word_count(text):
 
 def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
     """The mixed corpus: each document's row as many times as the mix takes it."""
-    mixed = with_copies(docs.withColumn("_size", word_count(whole_text())), seed)
-    return mixed.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    whole = docs.select("doc_id", "source", word_count(whole_text()).alias("_size"), F.struct("*").alias("row"))
+    mixed = with_copies(whole, seed).filter("_copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

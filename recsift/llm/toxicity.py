@@ -208,4 +208,5 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those whose score reaches the threshold."""
-    return docs.withColumn("_found", toxicity(F.col("text"), fit(docs, _learnable(labels)))).filter(F.col("_found.score") < THRESHOLD).select(*docs.columns)
+    scored = docs.select(F.struct("*").alias("row"), toxicity(F.col("text"), fit(docs, _learnable(labels))).alias("found"))
+    return scored.filter(F.col("found.score") < THRESHOLD).select("row.*")
