@@ -18,12 +18,13 @@ from ..functions.text import empty_if_null, shorten
 from ..operators import charts, profile
 from ..operators.indexing import build_index, index_shape, materialize, top_terms
 from ..operators.kernel import MAX_KERNEL_WIDTH, dense_top_k, first_record_per_key, kernel_scores, rank_hits, term_query_vectors
+from ..operators.places import own_places
 from ..operators.prepare import clean_policies, policy_fallback_text, policy_raw_text
 from ..operators.related import most_similar
 from ..operators.requests import EDUCATION_FILTERS, MAX_K, accepted
 from ..operators.search import all_row_scores, attach_fields, top_k_search
 from ..operators.splits import exact_split, with_stratum_size
-from ..operators.tfidf import fit_vocabulary, term_counts
+from ..operators.tfidf import fit_vocabulary, query_vectors, term_counts
 from ..sources.csv import read_csv, write_csv
 from ..sources.tables import read_table
 from .common import load_or_build, save_and_reload, saved_folder, validated_requests
@@ -358,6 +359,24 @@ def related_policies(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     return related.join(shown, f"related_{KEY}").select(KEY, "rank", f"related_{KEY}", "similarity", *HIT_FIELDS)
 
 
+def title_search_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At which place every policy comes up when its own title is searched for.
+
+    The mean reciprocal place and the share of policies among the first three
+    are saved as the table ``education_title_quality``.
+    """
+    index = cleaned_index(spark, tables_dir)
+    titles = cleaned_policies(spark, tables_dir).select(KEY, "title")
+    places = own_places(index.records, index.postings, index.vocabulary, query_vectors(titles, KEY, "title", index.vocabulary), KEY)
+    ranks = materialize(titles.select(KEY).join(places, KEY, "left").select(
+        KEY, F.col("place").alias("own_rank"), F.coalesce(1 / F.col("place"), F.lit(0.0)).alias("reciprocal_rank")
+    ))
+    found = F.coalesce(F.col("own_rank") <= 3, F.lit(False)).cast("double")
+    summary = ranks.agg(F.avg("reciprocal_rank").alias("mean_reciprocal_rank"), F.avg(found).alias("share_in_first_3"))
+    summary.write.mode("overwrite").parquet(saved_folder(spark, tables_dir, "education_title_quality"))
+    return ranks
+
+
 def dense_vector_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = kernel_hits(spark, tables_dir, "cosine")
     meta = raw_policies(spark, tables_dir).select(KEY, "title", "summary")
