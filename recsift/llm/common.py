@@ -34,6 +34,21 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """As ``written``; the shuffle files behind the table go as soon as it is written.
+
+    Spark otherwise keeps them until the driver's memory is next cleaned, so
+    the disk use of a job of many steps adds up.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return written(df)
+    finally:
+        conf.set(setting, before)
+
+
 class Interim:
     """Written tables of one step, which can go once the next step is written."""
 

@@ -41,7 +41,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, saved, whole_text
+from .common import documents, saved, settled, whole_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -145,14 +145,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps that hang nodes under their least neighbour until
     every component is a star around its least node.
     """
-    edges, before = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()), None
+    edges, before = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()), None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         wide = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         wide = wide.distinct()
         under = wide.groupBy("a").agg(F.min("b").alias("m"))
-        edges = saved(wide.join(under, "a").select("b", "m").filter("b <> m").union(under).toDF("a", "b").distinct())
+        edges = settled(wide.join(under, "a").select("b", "m").filter("b <> m").union(under).toDF("a", "b").distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
@@ -213,20 +213,20 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
 
 def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text), by shingles of ``length`` words."""
-    sketches = saved(docs.select("doc_id", sketch(whole_text(), length).alias("s")).select("doc_id", "s.*"))
+    sketches = settled(docs.select("doc_id", sketch(whole_text(), length).alias("s")).select("doc_id", "s.*"))
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
     one = filled.groupBy("content").agg(F.min(F.struct("doc_id", "n_shingles", "bits", "halves")).alias("s"))
     distinct = one.select(F.col("s.doc_id").alias("set_id"), F.col("s.n_shingles").alias("n"), "s.bits", "s.halves")
     side = lambda x: distinct.select(F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("n", "bits")])
     members = distinct.select("set_id", F.explode(table_keys(F.col("halves"))).alias("key"))
     firsts = members.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
-    members = saved(members.join(firsts, "key").select("key", "set_id", "first"))
+    members = settled(members.join(firsts, "key").select("key", "set_id", "first"))
     wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
     sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("set_id"), shingle_set(whole_text(), length).alias("shingles")))
     shingles = lambda x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_shingles"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return saved(pairs.join(shingles("a"), "a").join(shingles("b"), "b").filter(similar("a", "b")).select("a", "b"))
+        return settled(pairs.join(shingles("a"), "a").join(shingles("b"), "b").filter(similar("a", "b")).select("a", "b"))
 
     # First, every member of a bucket is compared with the bucket's first.
     pairs = members.filter("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -237,7 +237,7 @@ def near_groups(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
         placed = members.select("key", "set_id").join(components, members["set_id"] == components["node"], "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
         buckets = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("who"))
         buckets = buckets.filter("low < high").groupBy("low", "high", "size", "who").agg(F.min("key").alias("key"))
-        return saved(placed.join(buckets.select("key", "size"), "key"))
+        return settled(placed.join(buckets.select("key", "size"), "key"))
 
     def in_pairs(placed: DataFrame) -> DataFrame:
         """Links between the components of small buckets."""
