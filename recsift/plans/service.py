@@ -13,9 +13,11 @@ from ..functions.text import tokens
 from ..functions.values import parse_number, round_half_even
 from ..operators import charts, profile
 from ..operators.filters import UNFILTERED, filter_records, present, with_filter_combination
+from ..operators.indexing import materialize
 from ..operators.prepare import distinct_by_key
 from ..operators.requests import EDUCATION_FILTERS, HEALTHCARE_FILTERS, MAX_K
-from ..operators.tfidf import fit_vocabulary, term_counts
+from ..operators.term_vectors import record_words, term_totals
+from ..operators.tfidf import choose_terms
 from ..sources.tables import read_table
 from . import education, financial, healthcare
 from .common import saved_folder, validated_requests
@@ -215,9 +217,9 @@ def query_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     Low shares show where people search for things the index can't find.
     Repeated words count each time; a request without words has no share.
     """
-    stays = healthcare.healthcare_clean_records(spark, tables_dir)
+    stays = materialize(healthcare.healthcare_clean_records(spark, tables_dir).select(healthcare.KEY, "text_for_nlp"))
     vocabularies = {
-        "healthcare": fit_vocabulary(term_counts(stays, healthcare.KEY, "text_for_nlp"), stays.count()).terms,
+        "healthcare": choose_terms(term_totals(record_words(stays, healthcare.KEY, "text_for_nlp", unique_keys=True)), stays.count()).terms,
         "education": education.vocabulary_top_terms(spark, tables_dir),
         "financial": financial.financial_index(spark, tables_dir).vocabulary,
         "healthcare_kernel": healthcare.fallback_index(spark, tables_dir).vocabulary,

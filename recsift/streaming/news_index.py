@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators.indexing import TextIndex
+from ..operators.indexing import TextIndex, materialize
 from ..operators.prepare import clean_news
-from ..operators.tfidf import DEFAULT_MAX_TERMS, fit_vocabulary, term_counts, weigh
+from ..operators.term_vectors import record_words, term_totals, unit_vectors
+from ..operators.tfidf import DEFAULT_MAX_TERMS, choose_terms
 from ..sources.index_store import SavedIndex, list_dirs, path_exists
 from .sector_counts import use_rocksdb_state
 
@@ -31,9 +32,9 @@ def fit_news_index(spark: SparkSession, items: DataFrame, root: str, max_terms:
     """Fit and save the vocabulary on raw ``items``, unless ``root`` has one."""
     if path_exists(spark, f"{root}/meta/_SUCCESS"):
         return
-    records = clean_news(items)
+    records = materialize(clean_news(items))
     n_fit = records.count()
-    vocabulary = fit_vocabulary(term_counts(records, KEY, TEXT, partitioned_by_key=True), n_fit, max_terms).terms
+    vocabulary = choose_terms(term_totals(record_words(records, KEY, TEXT, unique_keys=True)), n_fit, max_terms).terms
     vocabulary.write.mode("overwrite").parquet(f"{root}/vocabulary")
     fitted = TextIndex(records=records, vocabulary=vocabulary, postings=records, key=KEY, n_fit=n_fit, max_terms=max_terms)
     fitted.meta("news").write.mode("overwrite").parquet(f"{root}/meta")
@@ -49,7 +50,7 @@ def segment_writer(spark: SparkSession, root: str):
             return  # written before a stop, and committed only now
         clean_news(batch).write.mode("overwrite").parquet(f"{segment}/records")
         records = spark.read.parquet(f"{segment}/records")
-        weigh(term_counts(records, KEY, TEXT), vocabulary, KEY).write.mode("overwrite").parquet(f"{segment}/postings")
+        unit_vectors(record_words(records, KEY, TEXT, unique_keys=True), vocabulary, KEY).write.mode("overwrite").parquet(f"{segment}/postings")
 
     return write
 
