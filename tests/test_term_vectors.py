@@ -29,3 +29,11 @@ def test_building_an_index_shuffles_no_row_per_record_and_term(spark):
     index = build_index(texts, "id", "text", max_terms=100, unique_keys=True)
     assert "Exchange" not in index.postings._jdf.queryExecution().executedPlan().toString()
     assert index.postings.groupBy("id").agg(F.sum(F.col("weight") ** 2).alias("n")).where("abs(n - 1) > 1e-12").isEmpty()
+
+
+def test_packed_records_are_whole_even_if_their_postings_lie_apart(spark):
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "term string, term_id long")
+    held = [(1, "a", 0.6), (1, "b", 0.8), (2, "c", 1.0), (1, "c", 0.5), (3, "b", 1.0)]
+    packed = term_vectors.packed_records(spark.createDataFrame(held, "id long, term string, weight double").coalesce(1), vocabulary, "id")
+    assert {r.id: sorted(zip(r.us, r.ws)) for r in packed.collect()} == {1: [(0, 0.6), (1, 0.8), (2, 0.5)], 2: [(2, 1.0)], 3: [(1, 1.0)]}
+    assert packed.count() == 3
