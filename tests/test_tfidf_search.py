@@ -178,3 +178,17 @@ def test_kernel_search_scores_identical_text_with_one(spark):
     reqs = spark.createDataFrame([(1, "red blue", 3)], "request_id long, query_text string, k long")
     best = kernel_search_postings(recs, idx.postings, idx.vocabulary, reqs, "row_id", 3).where("rank = 1").first()
     assert (best.row_id, best.similarity) == (2, 1.0)
+
+
+def test_more_blocks_of_requests_shuffle_no_more_postings(spark, monkeypatch):
+    recs = spark.createDataFrame([(k, f"common w{k % 7} v{k}", f"site {k % 3}") for k in range(60)], "row_id long, text string, hospital string")
+    idx = build_index(recs, "row_id", "text", max_terms=50)
+    reqs = spark.createDataFrame([(k, f"common w{k % 7}", 4, "site 1" if k % 2 else None) for k in range(12)], "request_id long, query_text string, k long, hospital string")
+    packed, pack = [], search.packed_records
+    monkeypatch.setattr(search, "packed_records", lambda *given: packed.append(1) or pack(*given))
+    answer = lambda: sorted(map(tuple, top_k_search(recs, idx.postings, idx.vocabulary, reqs, "row_id", 4, (RecordFilter("hospital", "hospital"),)).collect()))
+    at_once = answer()
+    monkeypatch.setattr(search, "REQUEST_BLOCK", 3)
+    monkeypatch.setattr(search, "FILTERED_BLOCK", 3)
+    assert answer() == at_once and len(at_once) == 48
+    assert len(packed) == 2  # once a search
