@@ -4,13 +4,14 @@ E-mail addresses, IP addresses, card numbers and phone numbers that follow
 their formats exactly are always found. Wide patterns propose further,
 overlapping candidates: anything that looks like a long number or an address.
 Boosted trees judge these by their form and by what stands around them. The
-trees learn from a bounded sample of the corpus, in which candidates that
+trees learn from the candidates of all documents, in which those that
 hold an exact finding are the examples to look for; checksums aren't among
 the features, so a mistyped card number still looks like one. The threshold
 is the lowest score that keeps precision on examples set aside.
 
-The trees become a SQL expression, so whole texts are scanned inside Spark's
-own engine, each row by itself. Null texts count as empty. Offsets are in
+Whole texts are scanned once, inside Spark's own engine, each row by itself.
+Candidates with equal features count as one example with their number as its
+weight. The trees become a SQL expression over the candidates found. Null texts count as empty. Offsets are in
 characters, the end exclusive. Extra columns are ignored.
 """
 
@@ -23,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, saved, sha256_hex, whole_text
+from .common import documents, saved, sha256_hex, whole_text, written
 
 _LOCAL, _DOMAIN = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 #: Exact formats. Possessive repeats and the guard in front of an address keep the scan linear.
@@ -36,8 +37,8 @@ FORMATS = {
 #: Wide patterns that propose candidates.
 PROPOSALS = (r"(?<![0-9+])\+?[0-9](?:[\x20().-]{0,2}[0-9]){8,}+", r"(?<![^\s@])[^\s@]++(?:@|\s?[\[(]at[\])]\s?)[^\s@]+")
 FEATURES = ("length", "digits", "spaces", "dashes", "dots", "at", "plus", "letters", "after_letter", "after_colon")
-#: Documents that the trees learn from, about, and the precision that their threshold keeps.
-TRAINING_DOCUMENTS, PRECISION = 4000, 0.98
+#: The precision that the trees' threshold keeps.
+PRECISION = 0.98
 
 
 def once(value: Column, use) -> Column:
@@ -109,19 +110,28 @@ def _tree(node, span: Column) -> Column:
     return F.when(span[FEATURES[split.featureIndex()]] <= float(split.threshold()), _tree(node.leftChild(), span)).otherwise(_tree(node.rightChild(), span))
 
 
-def fit(docs: DataFrame):
-    """A function from a candidate to whether it is selected, learned from a sample of ``docs``."""
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < int(share * 10**6)).select("doc_id", whole_text().alias("text"))
-    judged = sample.select("doc_id", exact(F.col("text")).alias("exact"), F.explode(candidates(F.col("text"))).alias("c")).select("doc_id", "c.*", overlaps(F.col("c"), F.col("exact")).cast("double").alias("label"))
-    judged = saved(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(judged))
-    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+def scanned(docs: DataFrame) -> DataFrame:
+    """``(doc_id, base, candidates)``: exact findings and proposed spans of every whole text."""
+    return written(docs.select("doc_id", exact(whole_text()).alias("base"), candidates(whole_text()).alias("candidates")))
+
+
+def examples(scans: DataFrame) -> DataFrame:
+    """Every candidate of all documents, as its features, label and whether it is set aside; ``n`` are alike."""
+    aside = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("aside")
+    each = scans.select(aside, "base", F.explode("candidates").alias("c")).select("aside", "c.*", overlaps(F.col("c"), F.col("base")).cast("double").alias("label"))
+    return each.groupBy("aside", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def fit(scans: DataFrame):
+    """A function from a candidate to whether it is selected, learned from all scanned documents."""
+    judged = saved(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples(scans)))
+    aside = F.col("aside")
     if judged.filter(~aside).select("label").distinct().count() < 2:
         return lambda span: F.lit(False)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(judged.filter(~aside))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5, weightCol="n").fit(judged.filter(~aside))
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
     score = lambda span: reduce(lambda a, b: a + b, [_tree(root, span) * w for w, root in trees])
-    bands = judged.filter(aside).groupBy(F.round(score({f: F.col(f) for f in FEATURES}), 2).alias("score")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect()
+    bands = judged.filter(aside).groupBy(F.round(score({f: F.col(f) for f in FEATURES}), 2).alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     threshold, right, n = None, 0.0, 0
     for band in bands:
         right, n = right + band.right, n + band.n
@@ -130,11 +140,11 @@ def fit(docs: DataFrame):
     return lambda span: F.lit(False) if threshold is None else score(span) >= threshold
 
 
-def personal_data(text: Column, selects) -> Column:
-    """(base, added): exact findings, and selected candidates that touch none of them."""
+def added(selects) -> Column:
+    """Selected candidates of a scanned text that touch no exact finding: (kind, start, end)."""
     kind = lambda c: F.when(c["at"] + c["letters"] > 0, "email").when(c["digits"] > 12, "card").otherwise("phone")
-    added = lambda base: F.filter(candidates(text), lambda c: selects(c) & ~overlaps(c, base))
-    return once(exact(text), lambda base: F.struct(base.alias("base"), F.transform(added(base), lambda c: F.struct(kind(c).alias("kind"), c["start"].alias("start"), c["end"].alias("end"))).alias("added")))
+    chosen = F.filter("candidates", lambda c: selects(c) & ~overlaps(c, F.col("base")))
+    return F.transform(chosen, lambda c: F.struct(kind(c).alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
 
 
 def listed(spans: Column) -> Column:
@@ -143,10 +153,10 @@ def listed(spans: Column) -> Column:
 
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans."""
-    docs = documents(spark, tables_dir)
-    found = docs.select("doc_id", personal_data(whole_text(), fit(docs)).alias("found"))
-    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    both = F.concat("found.base", "found.added")
+    scans = scanned(documents(spark, tables_dir))
+    found = scans.select("doc_id", "base", added(fit(scans)).alias("added"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    both = F.concat("base", "added")
     of = lambda kind: F.array_sort(F.filter(both, lambda s: s["kind"] == kind))
     ordered = F.concat(*map(of, FORMATS))
-    return found.select("doc_id", *map(count, FORMATS), sha256_hex(listed(F.col("found.base"))).alias("base_sha256"), listed(ordered).alias("spans"))
+    return found.select("doc_id", *map(count, FORMATS), sha256_hex(listed(F.col("base"))).alias("base_sha256"), listed(ordered).alias("spans"))
