@@ -32,7 +32,7 @@ def documents_index(spark: SparkSession, tables_dir: str):
 def search_documents(index, queries: DataFrame, k: int) -> DataFrame:
     """``(request_id, rank, doc_id, similarity)`` for a table of ``(request_id, query_text)``."""
     reqs = queries.withColumn("k", F.lit(k).cast("long"))
-    return top_k_search(index.records, index.postings, index.vocabulary, reqs, "doc_id", k_max=k)
+    return top_k_search(index.records, index.postings, index.vocabulary, reqs, "doc_id", k_max=k, vectors=index.vectors)
 
 
 def document_top10_search(spark: SparkSession, tables_dir: str, query: str = DEMO_QUERY, k: int = 10) -> DataFrame:

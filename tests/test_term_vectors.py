@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from recsift.operators import term_vectors
 from recsift.operators.indexing import build_index
 from recsift.operators.tfidf import document_frequencies, term_counts
+from recsift.sources.index_store import load_index_at, save_index
 
 # Made-up texts for the test; key 3 comes twice.
 TEXTS = [(1, "Rural school, rural SCHOOL a funding"), (2, None), (3, "école d'été école"), (3, "été funding"), (4, "x y"), (5, "rural school")]
@@ -37,3 +38,17 @@ def test_packed_records_are_whole_even_if_their_postings_lie_apart(spark):
     packed = term_vectors.packed_records(spark.createDataFrame(held, "id long, term string, weight double").coalesce(1), vocabulary, "id")
     assert {r.id: sorted(zip(r.us, r.ws)) for r in packed.collect()} == {1: [(0, 0.6), (1, 0.8), (2, 0.5)], 2: [(2, 1.0)], 3: [(1, 1.0)]}
     assert packed.count() == 3
+
+
+def test_saved_postings_take_one_short_row_per_record(spark, scratch):
+    texts = spark.createDataFrame([(7, None), *TEXTS], "id long, text string")
+    built = build_index(texts.where("id <> 3"), "id", "text", max_terms=4, unique_keys=True)
+    saved = load_index_at(spark, save_index(built.to_saved("texts"), f"{scratch}/short"), "id")
+    stored = spark.read.parquet(f"{saved.location}/postings")
+    assert stored.count() == stored.select("id").distinct().count() < built.postings.count()
+    assert rows(saved.postings) == rows(built.postings)
+    ids = {r.term: r.term_id for r in built.vocabulary.collect()}
+    part = built.vocabulary.where("term_id > 0")
+    packed = term_vectors.packed_vectors(saved.vectors, part, "id").collect()
+    assert sorted((r.id, u, w) for r in packed for u, w in zip(r.us, r.ws)) == sorted((k, ids[t], w) for k, t, w in rows(built.postings) if ids[t])
+    assert term_vectors.packed_vectors(saved.vectors, part.limit(0), "id").isEmpty()
