@@ -2,6 +2,7 @@
 
 import os
 
+from recsift.operators import search
 from recsift.operators.interim import temporary
 
 
@@ -10,3 +11,11 @@ def test_a_temporary_table_is_removed_after_its_steps(spark):
         folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
         assert table.count() == 20 and os.path.isdir(folder)
     assert not os.path.exists(folder)
+
+
+def test_fields_are_joined_to_found_records_alone(spark):
+    records = spark.range(1000).selectExpr("id as row_id", "concat('text ', id) as text")
+    hits = spark.createDataFrame([(1, 1, 7), (2, 1, 7), (2, 2, 9)], "request_id long, rank int, row_id long")
+    shown = search.attach_fields(hits, records, "row_id", ["text"])
+    assert sorted((h.request_id, h.row_id, h.text) for h in shown.collect()) == [(1, 7, "text 7"), (2, 7, "text 7"), (2, 9, "text 9")]
+    assert "LeftSemi" in shown._jdf.queryExecution().optimizedPlan().toString()
