@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +193,30 @@ def test_more_blocks_of_requests_shuffle_no_more_postings(spark, monkeypatch):
     monkeypatch.setattr(search, "FILTERED_BLOCK", 3)
     assert answer() == at_once and len(at_once) == 48
     assert len(packed) == 2  # once a search
+
+
+def test_records_that_cannot_reach_the_best_are_passed_over():
+    rng = np.random.default_rng(5)
+    n, k_max, words = 4000, 3, 12
+    held = rng.random((n, words)) < 0.3
+    weights = np.where(held, rng.integers(1, 4, (n, words)), 0) / 7  # few values, so that many scores tie
+    row, term = np.nonzero(held)
+    terms = [np.sort(rng.choice(words, 2, replace=False)) for _ in range(40)]
+    asked = search.RequestBlock(np.arange(40), np.where(np.arange(40) % 4, -1, 0), np.arange(0, 80, 2), np.concatenate(terms), np.full(80, 0.5), np.arange(words))
+    keys, passing = rng.permutation(n), np.arange(0, n, 5)
+
+    order = search._side_by_side(keys, row, term, weights[row, term])
+    place = np.argsort(order)
+    scored, best = [], search.BestRecords(asked, k_max)
+    score = best._score
+    best._score = lambda r, terms, weights, groups, *rest: scored.append(len(groups)) or score(r, terms, weights, groups, *rest)
+    best.add(keys[order], place[row], term, weights[row, term], {0: np.sort(place[passing])})
+
+    found = best.found("row_id")
+    for r in range(40):
+        sims = np.rint(weights[:, terms[r]].sum(axis=1) * 0.5e6)
+        rows = np.arange(n) if r % 4 else passing
+        first = rows[np.lexsort((keys[rows], -sims[rows]))][:k_max]
+        mine = found[found["request_id"] == r]
+        assert mine["row_id"].tolist() == keys[first].tolist() and np.allclose(mine["sim"], sims[first] / 1e6)
+    assert sum(scored) < 40 * n / search.GROUP / 2  # all groups would be twice that
